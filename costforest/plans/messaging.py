@@ -35,19 +35,31 @@ def publish_scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
     The messages are written to the topic (a folder offline), and the
     result is what was published, read back from it.
     """
-    spec = spec_of(spark, folder)
-    lines = scoring_lines(spark, folder, spec)
-    payloads = msg.payload_text(lines, spec)
     target = work_path(spark, "scoring_topic")
-    publish(payloads, target)
-    return spark.read.parquet(target).select("file_path", "line_no", "value")
+    publish(scoring_payloads(spark, folder), target)
+    return topic_lines(spark.read.parquet(target)).select(
+        "file_path", "line_no", F.col("value").cast("string").alias("value"))
 
 
-def written_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages written by the publishing job, counted on the write itself."""
+def scoring_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """``key`` ('<file_path>:<line_no>') and CSV ``value`` per accepted scoring line."""
     spec = spec_of(spark, folder)
     payloads = msg.payload_text(scoring_lines(spark, folder, spec), spec)
-    n = publish(payloads, work_path(spark, "scoring_topic"))
+    return payloads.select(
+        F.concat_ws(":", "file_path", F.col("line_no").cast("string")).alias("key"), "value")
+
+
+def topic_lines(messages: DataFrame) -> DataFrame:
+    """Split a published message key back into ``file_path`` and ``line_no``."""
+    key = F.col("key").cast("string")
+    return messages.select(
+        "*", F.regexp_extract(key, "^(.*):([0-9]+)$", 1).alias("file_path"),
+        F.regexp_extract(key, "^(.*):([0-9]+)$", 2).cast("bigint").alias("line_no"))
+
+
+def written_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages written by the publishing job, counted on the write itself."""
+    n = publish(scoring_payloads(spark, folder), work_path(spark, "scoring_topic"))
     return spark.createDataFrame([(n,)], "rows_written BIGINT")
 
 

@@ -66,14 +66,20 @@ def replay_folder(messages: DataFrame, folder: str, chunks: int = 4) -> str:
 
 def publish(df: DataFrame, target: str, fmt: str = "parquet", topic: str | None = None,
             options: dict | None = None) -> int:
-    """Write one message per row of ``df`` (a ``value`` column); return the count.
+    """Write one message per row of ``df`` (``key`` and ``value``); return the count.
 
     The count is observed on the write itself (no second pass) and is
     returned only after the write has succeeded.  ``fmt="kafka"`` writes to
-    a broker named in ``options``; otherwise ``target`` is a folder.
+    a broker named in ``options``; otherwise ``target`` is a topic folder
+    whose rows get the publish time as ``timestamp``.
     """
+    cols = [F.col("value").cast("binary").alias("value")]
+    if "key" in df.columns:
+        cols.insert(0, F.col("key").cast("binary").alias("key"))
+    if fmt != "kafka":
+        cols.append(F.current_timestamp().alias("timestamp"))
     obs = Observation("published")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
     if fmt == "kafka":
         writer = observed.write.format("kafka").options(**(options or {}))
         if topic:

@@ -1,0 +1,80 @@
+"""Per-partition sequence state for message streams.
+
+Messages of one topic partition arrive in offset order across
+micro-batches.  ``sequence_flags`` keeps, per ``(topic, partition)``, the
+last message seen (offset, payload, time) and the latest time seen so far,
+and annotates each message with:
+
+* ``prev_offset``, ``prev_timestamp``: the previous message of its partition;
+* ``same_value``: the payload is non-null and byte-equal to the previous one;
+* ``max_before``: the latest time among earlier offsets of its partition.
+
+The state is one small row per partition, checkpointed with the query.
+Each call handles one partition's messages of one micro-batch, a group
+bounded by the source's rate limit (``maxOffsetsPerTrigger`` or
+``maxFilesPerTrigger``), not by the size of the topic.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = ("last_offset LONG, last_value BINARY, last_timestamp TIMESTAMP, "
+                "max_timestamp TIMESTAMP")
+OUTPUT_SCHEMA = ("topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, "
+                 "prev_offset LONG, prev_timestamp TIMESTAMP, same_value BOOLEAN, "
+                 "max_before TIMESTAMP")
+
+
+def _step(key, batches: Iterator[pd.DataFrame], state: GroupState,
+          extra=()) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf.sort_values("offset", kind="stable").reset_index(drop=True)
+    if state.exists:
+        last_offset, last_value, last_ts, max_ts = state.get
+    else:
+        last_offset = last_value = last_ts = max_ts = None
+    values = pdf["value"].tolist()
+    prev_values = [last_value] + values[:-1]
+    same = [v is not None and p is not None and bytes(v) == bytes(p)
+            for v, p in zip(values, prev_values)]
+    prev_offset = pdf["offset"].shift(1).astype("Int64")
+    prev_offset.iloc[0] = last_offset if last_offset is not None else pd.NA
+    ts = pd.to_datetime(pdf["timestamp"])
+    prev_ts = ts.shift(1)
+    prev_ts.iloc[0] = pd.Timestamp(last_ts) if last_ts is not None else pd.NaT
+    running = ts.cummax().shift(1)
+    if max_ts is not None:
+        carry = pd.Timestamp(max_ts)
+        running = running.where(running.notna() & (running > carry), carry)
+    out = pd.DataFrame({
+        "topic": pdf["topic"], "partition": pdf["partition"], "offset": pdf["offset"],
+        "timestamp": ts, "prev_offset": prev_offset, "prev_timestamp": prev_ts,
+        "same_value": same, "max_before": running,
+        **{c: pdf[c] for c in extra}})
+    batch_max = ts.max()
+    new_max = batch_max if max_ts is None else max(pd.Timestamp(max_ts), batch_max)
+    state.update((int(pdf["offset"].iloc[-1]), values[-1], ts.iloc[-1].to_pydatetime(),
+                  new_max.to_pydatetime()))
+    yield out
+
+
+def sequence_flags(messages: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Annotate a message stream with its per-partition sequence flags.
+
+    ``extra`` maps further columns to carry through to their DDL types.
+    """
+    extra = dict(extra or {})
+    cols = messages.select("topic", "partition", "offset", "timestamp", "value", *extra)
+    schema = OUTPUT_SCHEMA + "".join(f", {c} {t}" for c, t in extra.items())
+    names = tuple(extra)
+
+    def step(key, batches, state):
+        return _step(key, batches, state, names)
+
+    return cols.groupBy("topic", "partition").applyInPandasWithState(
+        step, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
