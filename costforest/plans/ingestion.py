@@ -16,6 +16,9 @@ from costforest.functions.timefmt import utc_date
 from costforest.functions.fields import cast_field, normalised_text, parse_field
 from costforest.operators.validation import check_lines, line_status, rejected_lines, valid_lines
 from costforest.plans.inputs import scoring_lines, spec_of, training_lines, valid_training
+from costforest.plans.sql_parts import (
+    FIELD_SQL, SCORING_FIELDS, TRAINING_FIELDS, decisions_cte, first_bad_field, first_bad_raw,
+    lines_ctes, sql_double, sql_int, t, utc_date as _sql_date, valid_ctes)
 from costforest.session import work_path
 from costforest.sources.landing import LANDING, SCORING, accepted_files, file_decisions
 from costforest.sources.tables import table
@@ -272,3 +275,117 @@ def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
 def valid_scoring_typed(spark: SparkSession, folder: str) -> DataFrame:
     spec = spec_of(spark, folder)
     return valid_lines(scoring_lines(spark, folder, spec), spec, fields=spec.feature_fields)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+INGEST_LANDING_FILES_SQL = f"WITH {lines_ctes()}\nSELECT * FROM train_lines"
+
+CSV_SCAN_SQL = f"""WITH {lines_ctes()}
+SELECT file_path, line_no, {FIELD_SQL['age']} AS age, nullif(sex, '') AS sex,
+  {FIELD_SQL['bmi']} AS bmi, {FIELD_SQL['children']} AS children,
+  nullif(smoker, '') AS smoker, nullif(region, '') AS region,
+  {FIELD_SQL['expenses']} AS expenses
+FROM train_lines"""
+
+VALIDATE_TRAINING_ROWS_SQL = f"""WITH {valid_ctes()}
+SELECT file_path, line_no, age, sex, bmi, children, smoker, expenses FROM valid_train"""
+
+TRAINING_ROW_QUARANTINE_SQL = f"""WITH {lines_ctes()}
+SELECT file_path, line_no, {first_bad_field(TRAINING_FIELDS)} AS reason,
+  {first_bad_raw(TRAINING_FIELDS)} AS raw_value
+FROM train_lines WHERE {first_bad_field(TRAINING_FIELDS)} IS NOT NULL"""
+
+SCORING_ROW_VALIDATION_SQL = f"""WITH {lines_ctes()}
+SELECT file_path, line_no, coalesce({first_bad_field(SCORING_FIELDS)}, 'valid') AS status
+FROM score_lines"""
+
+LANDING_FILE_INVENTORY_SQL = f"""WITH {decisions_cte()},
+counts AS (
+  SELECT 'landing' AS zone, file_path, count(DISTINCT line_no) AS n_lines,
+         count(*) - count(DISTINCT line_no) AS n_repeated
+  FROM expense_rows GROUP BY file_path
+  UNION ALL
+  SELECT 'scoring' AS zone, file_path, count(DISTINCT line_no), count(*) - count(DISTINCT line_no)
+  FROM scoring_rows GROUP BY file_path)
+SELECT d.file_path, d.zone, d.accepted, d.reason, coalesce(c.n_lines, 0) AS n_lines,
+       coalesce(c.n_repeated, 0) AS n_repeated
+FROM decisions d LEFT JOIN counts c ON c.file_path = d.file_path AND c.zone = d.zone"""
+
+LATE_FILE_ARRIVALS_SQL = f"""SELECT file_path, zone, name_date, arrival_date,
+  CAST(arrival_date - name_date AS INTEGER) AS days_late
+FROM (SELECT file_path, zone,
+        CAST(try_strptime(regexp_extract(file_name, '_([0-9]{{8}})_', 1), '%Y%m%d') AS DATE)
+          AS name_date,
+        {_sql_date('modified_at')} AS arrival_date
+      FROM landing_files)
+WHERE arrival_date - name_date > 1"""
+
+DAILY_FILE_ARRIVALS_SQL = f"""WITH {decisions_cte()}
+SELECT {_sql_date('modified_at')} AS arrival_date, zone, count(*) AS n_files,
+  count(*) FILTER (WHERE accepted) AS n_accepted,
+  count(*) FILTER (WHERE NOT accepted) AS n_rejected, sum(size_bytes) AS total_bytes
+FROM decisions GROUP BY ALL"""
+
+TRAINING_SET_GROWTH_SQL = f"""WITH {valid_ctes()},
+files AS (SELECT file_path, {_sql_date('modified_at')} AS d FROM decisions
+          WHERE accepted AND zone = 'landing'),
+per_file AS (SELECT file_path, count(*) AS n_lines FROM train_lines GROUP BY 1),
+per_file_valid AS (SELECT file_path, count(*) AS n_valid FROM valid_train GROUP BY 1),
+per_day AS (
+  SELECT d AS arrival_date, count(*) AS n_files, coalesce(sum(n_lines), 0) AS n_lines,
+         coalesce(sum(n_valid), 0) AS n_valid
+  FROM files LEFT JOIN per_file USING (file_path) LEFT JOIN per_file_valid USING (file_path)
+  GROUP BY 1)
+SELECT arrival_date, n_files, n_lines, n_valid,
+  sum(n_lines) OVER (ORDER BY arrival_date) AS cum_lines,
+  sum(n_valid) OVER (ORDER BY arrival_date) AS cum_valid
+FROM per_day"""
+
+REPEATED_FILE_LINES_SQL = """SELECT 'landing' AS zone, file_path, line_no, count(*) AS copies
+FROM expense_rows GROUP BY file_path, line_no HAVING count(*) > 1
+UNION ALL
+SELECT 'scoring' AS zone, file_path, line_no, count(*) AS copies
+FROM scoring_rows GROUP BY file_path, line_no HAVING count(*) > 1"""
+
+
+def _profile_sql() -> str:
+    parts = []
+    for c in ("age", "sex", "bmi", "children", "smoker", "region", "expenses"):
+        invalid = ("0" if c == "region" else
+                   f"count(*) FILTER (WHERE {c} IS NOT NULL AND {t(c)} <> '' "
+                   f"AND {FIELD_SQL[c]} IS NULL)")
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND {t(c)} = '') AS n_empty, "
+            f"{invalid} AS n_invalid, count(DISTINCT {c}) AS n_distinct FROM train_lines")
+    return f"WITH {lines_ctes()}\n" + "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+
+CATEGORY_FREQUENCIES_SQL = f"""WITH {lines_ctes()},
+vals AS (
+  SELECT 'sex' AS column_name, nullif(lower({t('sex')}), '') AS value FROM train_lines
+  UNION ALL SELECT 'smoker', nullif(lower({t('smoker')}), '') FROM train_lines
+  UNION ALL SELECT 'region', nullif(lower({t('region')}), '') FROM train_lines)
+SELECT column_name, value, count(*) AS n,
+  count(*) / (SELECT count(*) FROM train_lines) AS share
+FROM vals GROUP BY ALL"""
+
+DEDUPE_TRAINING_RECORDS_SQL = f"""WITH {valid_ctes()},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY age, sex, bmi, children, smoker, expenses
+                               ORDER BY file_path, line_no) AS rn,
+         count(*) OVER (PARTITION BY age, sex, bmi, children, smoker, expenses) AS n_lines
+  FROM valid_train)
+SELECT age, sex, bmi, children, smoker, expenses, n_lines, file_path AS first_path,
+  line_no AS first_line
+FROM r WHERE rn = 1"""
+
+CAST_COLUMNS_SQL = f"""SELECT file_path, line_no, {sql_int('age')} AS age, sex,
+  {sql_double('bmi')} AS bmi, {sql_int('children')} AS children, smoker, region
+FROM scoring_rows"""
+
+DROP_COLUMNS_SQL = """SELECT file_path, line_no, age, sex, bmi, children, smoker, expenses
+FROM expense_rows"""
