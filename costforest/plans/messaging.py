@@ -18,6 +18,8 @@ from costforest.operators import messages as msg
 from costforest.operators.sequence import previous_row, running_max_before
 from costforest.plans.ingestion import cast_lines
 from costforest.plans.inputs import scoring_lines, spec_of
+from costforest.plans.sql_parts import (
+    SCORING_FIELDS, csv_fields, field_sql, lines_ctes, sql_double, sql_int, t, unquote)
 from costforest.session import work_path
 from costforest.sources.messages import publish
 from costforest.sources.tables import table
@@ -203,3 +205,90 @@ def csv_sink_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     schema = ", ".join(["file_path STRING", "line_no BIGINT"]
                        + [f"{c} {spec.types[c]}" for c in typed.columns[2:]])
     return read_csv(spark, path, schema)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the exact jobs return.
+
+
+def _csv_text_sql(c: str) -> str:
+    return (f"""(CASE WHEN {c} IS NULL THEN '' WHEN regexp_matches({c}, '[,"\\r\\n]') """
+            f"""THEN '"' || replace({c}, '"', '""') || '"' ELSE {c} END)""")
+
+
+PUBLISH_SCORING_ROWS_SQL = f"""WITH {lines_ctes()}
+SELECT file_path, line_no,
+  concat_ws(',', {', '.join(_csv_text_sql(c) for c in
+                            ('age', 'sex', 'bmi', 'children', 'smoker', 'region'))}) AS value
+FROM score_lines"""
+
+WRITTEN_ROW_COUNT_SQL = f"""WITH {lines_ctes()}
+SELECT count(*) AS rows_written FROM score_lines"""
+
+DECODE_MESSAGES_SQL = """SELECT TRY(decode(value)) AS text, "timestamp" FROM expense_messages"""
+
+TIMESTAMP_MILLIS_SQL = """SELECT partition, "offset",
+  CAST(floor(epoch_us("timestamp") / 1000) AS BIGINT) AS timestamp_ms
+FROM expense_messages"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """SELECT topic, partition, count(*) AS n,
+  min("offset") AS min_offset, max("offset") AS max_offset,
+  max("offset") - min("offset") + 1 - count(*) AS missing,
+  min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+  count(*) FILTER (WHERE value IS NULL) AS n_null_value
+FROM expense_messages GROUP BY topic, partition"""
+
+MESSAGE_LATE_ARRIVALS_SQL = """SELECT partition, "offset", "timestamp",
+  CAST(floor((epoch_us(m) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+      FROM expense_messages)
+WHERE "timestamp" < m"""
+
+MESSAGE_RETRY_DUPLICATES_SQL = """SELECT partition, "offset", previous_offset,
+  CAST(trunc((epoch_us("timestamp") - epoch_us(pt)) / 1000) AS BIGINT) AS gap_ms
+FROM (SELECT *, lag("offset") OVER w AS previous_offset, lag(value) OVER w AS pv,
+        lag("timestamp") OVER w AS pt
+      FROM expense_messages
+      WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset"))
+WHERE value IS NOT NULL AND value = pv"""
+
+# Message parsing in SQL: the payload text, its field count with quoted
+# fields removed, and the fields by position with quotes taken off.
+_FIELD_NAMES = ("age", "sex", "bmi", "children", "smoker", "region")
+MESSAGE_FIELDS_CTE = f"""decoded AS (
+  SELECT *, TRY(decode(value)) AS txt FROM expense_messages),
+split AS (
+  SELECT *,
+    len(string_split(regexp_replace(txt, '"[^"]*(""[^"]*)*"', '', 'g'), ',')) AS n_fields,
+    {csv_fields('txt')} AS f
+  FROM decoded),
+fields AS (
+  SELECT *, {', '.join(f"nullif({unquote(f'f[{i + 1}]')}, '') AS raw_{n}"
+                        for i, n in enumerate(_FIELD_NAMES))}
+  FROM split),
+classified AS (
+  SELECT *, CASE
+    WHEN value IS NULL THEN 'null_value'
+    WHEN txt IS NULL THEN 'bad_utf8'
+    WHEN {t('txt')} = '' THEN 'empty'
+    WHEN n_fields < 5 THEN 'too_few_fields'
+    {' '.join(f"WHEN {field_sql(n, 'raw_' + n)} IS NULL THEN 'bad_{n}'"
+              for n in SCORING_FIELDS)}
+    END AS reason
+  FROM fields)"""
+
+MESSAGE_FIELD_COUNTS_SQL = f"""WITH {MESSAGE_FIELDS_CTE}
+SELECT CAST(n_fields AS INTEGER) AS n_fields, count(*) AS n
+FROM split WHERE txt IS NOT NULL GROUP BY 1"""
+
+PARSE_MESSAGES_SQL = f"""WITH {MESSAGE_FIELDS_CTE}
+SELECT partition, "offset", {sql_int('raw_age')} AS age, raw_sex AS sex,
+  {sql_double('raw_bmi')} AS bmi, {sql_int('raw_children')} AS children,
+  raw_smoker AS smoker, raw_region AS region, "timestamp"
+FROM fields"""
+
+MESSAGE_PARSE_ERRORS_SQL = f"""WITH {MESSAGE_FIELDS_CTE}
+SELECT coalesce(reason, 'valid') AS outcome, count(*) AS n,
+  count(*) / (SELECT count(*) FROM expense_messages) AS share
+FROM classified GROUP BY 1"""
+

@@ -22,6 +22,7 @@ from costforest.operators.forest import (
 from costforest.operators.metrics import regression_metrics
 from costforest.operators.splits import SPLIT, fold_of, keyed_split, random_split
 from costforest.plans.inputs import spec_of, training_lines, valid_training
+from costforest.plans.sql_parts import lines_ctes, md5_hash, valid_ctes
 from costforest.session import work_path
 
 
@@ -223,3 +224,68 @@ def forest_depth_sweep(spark: SparkSession, folder: str, depths=range(1, 9),
     finally:
         encoded.unpersist()
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the exact jobs return.
+
+
+def _dictionary_sql(source: str, filter_nulls: bool) -> str:
+    cond = " WHERE {c} IS NOT NULL" if filter_nulls else ""
+    parts = [f"SELECT '{c}' AS column_name, {c} AS category FROM {source}{cond.format(c=c)}"
+             for c in ("sex", "smoker")]
+    return f"""c AS (SELECT column_name, category, count(*) AS n
+      FROM ({' UNION ALL '.join(parts)}) GROUP BY ALL),
+dict AS (SELECT column_name, category,
+           CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, category) - 1
+                AS INTEGER) AS index, n
+         FROM c)"""
+
+
+INDEX_CATEGORIES_SQL = f"""WITH {lines_ctes()},
+{_dictionary_sql('train_lines', True)}
+SELECT column_name, category, index, n FROM dict"""
+
+FIT_FEATURE_ENCODING_SQL = f"""WITH {valid_ctes()},
+{_dictionary_sql('valid_train', True)}
+SELECT column_name, category, index, n FROM dict"""
+
+_SLOTS = f"""{_dictionary_sql('valid_train', True)},
+slots AS (
+  SELECT file_path, line_no, expenses, age, children, bmi,
+    CASE WHEN sex = (SELECT category FROM dict WHERE column_name = 'sex' AND index = 0)
+      THEN 1.0 ELSE 0.0 END AS sex_slot,
+    CASE WHEN smoker = (SELECT category FROM dict WHERE column_name = 'smoker' AND index = 0)
+      THEN 1.0 ELSE 0.0 END AS smoker_slot
+  FROM valid_train)"""
+
+ONE_HOT_ENCODE_SQL = f"""WITH {valid_ctes()},
+{_SLOTS}
+SELECT file_path, line_no, sex_slot, smoker_slot FROM slots"""
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {valid_ctes()},
+{_SLOTS}
+SELECT file_path, line_no,
+  [CAST(age AS DOUBLE), sex_slot, smoker_slot, CAST(children AS DOUBLE), bmi] AS features,
+  expenses AS label
+FROM slots"""
+
+KEYED_TRAIN_TEST_SPLIT_SQL = f"""WITH {valid_ctes()}
+SELECT file_path, line_no,
+  CASE WHEN {md5_hash()} % 10000 < 2000 THEN 'test' ELSE 'train' END AS split
+FROM valid_train"""
+
+SPLIT_METRICS_GROUP_MEAN_SQL = f"""WITH {valid_ctes()},
+s AS (SELECT *, CASE WHEN {md5_hash()} % 10000 < 2000 THEN 'test' ELSE 'train' END AS split
+      FROM valid_train),
+g AS (SELECT sex, smoker, avg(expenses) AS gm FROM s WHERE split = 'train' GROUP BY ALL),
+p AS (SELECT s.split, s.expenses AS y,
+        coalesce(g.gm, (SELECT avg(expenses) FROM s WHERE split = 'train')) AS p
+      FROM s LEFT JOIN g ON s.sex = g.sex AND s.smoker = g.smoker),
+m AS (SELECT split, count(*) AS n, sum((y - p) * (y - p)) AS sse,
+        sum((y - (SELECT avg(y) FROM p p2 WHERE p2.split = p.split))
+            * (y - (SELECT avg(y) FROM p p2 WHERE p2.split = p.split))) AS sst
+      FROM p GROUP BY split)
+SELECT split, n,
+  CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END AS r2,
+  sqrt(sse / n) AS rmse
+FROM m"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from costforest.functions.fields import normalised_text, trimmed
 from costforest.operators.features import dictionary_table, fit_encoding, indexer_of
 from costforest.plans.inputs import scoring_lines, spec_of, valid_scoring, valid_training
+from costforest.plans.sql_parts import t, valid_ctes
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 QUANTILE_ACCURACY = 10000
@@ -74,9 +75,9 @@ def scoring_vs_training_drift(spark: SparkSession, folder: str) -> DataFrame:
     score = valid_scoring(spark, folder, spec)
     n_train = train.agg(F.count(F.lit(1))).scalar()
     n_score = score.agg(F.count(F.lit(1))).scalar()
-    t = _bins(train).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("nt"))
-    s = _bins(score).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("ns"))
-    both = t.join(s, ["feature", "bin"], "full")
+    train_bins = _bins(train).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("nt"))
+    score_bins = _bins(score).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("ns"))
+    both = train_bins.join(score_bins, ["feature", "bin"], "full")
     ts = F.coalesce(F.col("nt") / n_train, F.lit(0.0))
     ss = F.coalesce(F.col("ns") / n_score, F.lit(0.0))
     out = both.select("feature", "bin", ts.alias("train_share"), ss.alias("score_share"))
@@ -167,3 +168,77 @@ def unseen_category_handling(spark: SparkSession, folder: str) -> DataFrame:
     known = known.select("column_name", F.col("category").alias("value"))
     # The dictionary has one row per fitted category: bounded by the spec.
     return counts.join(F.broadcast(known), ["column_name", "value"], "left_anti")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the exact reports return.
+
+SMOKER_UPLIFT_BY_AGE_BAND_SQL = f"""WITH {valid_ctes()}
+SELECT CAST(floor(age / 10.0) * 10 AS INTEGER) AS age_band,
+  count(*) FILTER (WHERE smoker = 'yes') AS n_smoker,
+  count(*) FILTER (WHERE smoker = 'no') AS n_non_smoker,
+  avg(expenses) FILTER (WHERE smoker = 'yes') AS mean_smoker,
+  avg(expenses) FILTER (WHERE smoker = 'no') AS mean_non_smoker,
+  avg(expenses) FILTER (WHERE smoker = 'yes') - avg(expenses) FILTER (WHERE smoker = 'no')
+    AS uplift
+FROM valid_train GROUP BY 1"""
+
+TOP_EXPENSE_RECORDS_SQL = f"""WITH {valid_ctes()}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY expenses DESC, file_path, line_no) AS INTEGER) AS rank,
+         file_path, line_no, age, sex, smoker, expenses
+  FROM valid_train)
+WHERE rank <= 100"""
+
+BMI_HISTOGRAM_SQL = f"""WITH {valid_ctes()}
+SELECT CAST(floor(bmi) AS INTEGER) AS bin_start, smoker, count(*) AS n
+FROM valid_train GROUP BY ALL"""
+
+
+def _bins_sql(source: str) -> str:
+    return f"""SELECT 'age' AS feature, CAST(CAST(floor(age / 10.0) * 10 AS BIGINT) AS VARCHAR) AS bin
+  FROM {source}
+  UNION ALL SELECT 'bmi', CAST(CAST(floor(bmi / 5) * 5 AS BIGINT) AS VARCHAR) FROM {source}
+  UNION ALL SELECT 'children', CAST(children AS VARCHAR) FROM {source}
+  UNION ALL SELECT 'sex', sex FROM {source}
+  UNION ALL SELECT 'smoker', smoker FROM {source}"""
+
+
+SCORING_VS_TRAINING_DRIFT_SQL = f"""WITH {valid_ctes()},
+tb AS (SELECT feature, bin, count(*) / (SELECT count(*) FROM valid_train) AS share
+       FROM ({_bins_sql('valid_train')}) GROUP BY ALL),
+sb AS (SELECT feature, bin, count(*) / (SELECT count(*) FROM valid_score) AS share
+       FROM ({_bins_sql('valid_score')}) GROUP BY ALL)
+SELECT coalesce(tb.feature, sb.feature) AS feature, coalesce(tb.bin, sb.bin) AS bin,
+  coalesce(tb.share, 0) AS train_share, coalesce(sb.share, 0) AS score_share,
+  CASE WHEN tb.share > 0 AND sb.share > 0 THEN (sb.share - tb.share) * ln(sb.share / tb.share)
+  END AS psi_term
+FROM tb FULL JOIN sb ON tb.feature = sb.feature AND tb.bin = sb.bin"""
+
+EXPENSE_BY_REGION_SQL = f"""WITH {valid_ctes()}
+SELECT nullif(lower({t('region')}), '') AS region, count(*) AS n,
+  avg(expenses) AS mean_expenses, count(*) / (SELECT count(*) FROM valid_train) AS share
+FROM valid_train GROUP BY 1"""
+
+EXPENSE_SUMMARY_BY_GROUP_SQL = f"""WITH {valid_ctes()}
+SELECT sex, smoker, count(*) AS n, avg(expenses) AS mean_expenses,
+  stddev_pop(expenses) AS stddev_expenses, min(expenses) AS min_expenses,
+  max(expenses) AS max_expenses
+FROM valid_train GROUP BY ALL"""
+
+EXPENSE_OUTLIERS_SQL = f"""WITH {valid_ctes()},
+g AS (SELECT sex, smoker, avg(expenses) AS m, stddev_pop(expenses) AS s
+      FROM valid_train GROUP BY ALL)
+SELECT v.file_path, v.line_no, v.sex, v.smoker, v.expenses, g.m AS group_mean,
+  (v.expenses - g.m) / g.s AS z
+FROM valid_train v JOIN g ON v.sex = g.sex AND v.smoker = g.smoker
+WHERE g.s > 0 AND v.expenses > g.m + 3 * g.s"""
+
+UNSEEN_CATEGORY_HANDLING_SQL = f"""WITH {valid_ctes()},
+known AS (SELECT DISTINCT 'sex' AS column_name, sex AS value FROM valid_train
+          UNION SELECT DISTINCT 'smoker', smoker FROM valid_train),
+v AS (SELECT 'sex' AS column_name, lower({t('sex')}) AS value FROM score_lines
+      UNION ALL SELECT 'smoker', lower({t('smoker')}) FROM score_lines)
+SELECT column_name, value, count(*) AS n FROM v
+WHERE value IS NOT NULL AND value <> ''
+  AND (column_name, value) NOT IN (SELECT (column_name, value) FROM known)
+GROUP BY ALL"""

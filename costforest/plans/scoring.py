@@ -17,6 +17,7 @@ from costforest.operators.features import feature_array, fit_encoding
 from costforest.operators.forest import PREDICTION, load_model, save_model
 from costforest.operators.validation import REASON, RAW_VALUE, check_lines
 from costforest.plans.inputs import spec_of, valid_scoring, valid_training
+from costforest.plans.sql_parts import valid_ctes
 from costforest.plans.training import trained_model
 from costforest.session import work_path
 from costforest.sources.landing import SCORING, accepted_files, accepted_lines
@@ -181,3 +182,21 @@ def score_new_files(spark: SparkSession, folder: str, parts: int = 3) -> DataFra
     score_new_arrivals(ledger, model, files, rows, spec)
     score_new_arrivals(ledger, model, files, rows, spec)
     return ledger.read()
+
+
+# Reference SQL (DuckDB, tables as views) stating what the exact jobs return.
+
+APPLY_FEATURES_SCORING_SQL = f"""WITH {valid_ctes()},
+c AS (SELECT column_name, category, count(*) AS n FROM (
+        SELECT 'sex' AS column_name, sex AS category FROM valid_train
+        UNION ALL SELECT 'smoker', smoker FROM valid_train) GROUP BY ALL),
+top AS (SELECT column_name, category FROM (
+          SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, category) AS rn
+          FROM c) WHERE rn = 1)
+SELECT file_path, line_no,
+  [CAST(age AS DOUBLE),
+   CASE WHEN sex = (SELECT category FROM top WHERE column_name = 'sex') THEN 1.0 ELSE 0.0 END,
+   CASE WHEN smoker = (SELECT category FROM top WHERE column_name = 'smoker')
+     THEN 1.0 ELSE 0.0 END,
+   CAST(children AS DOUBLE), bmi] AS features
+FROM valid_score"""

@@ -39,14 +39,21 @@ def sql_cat(c: str, values) -> str:
     return f"(CASE WHEN lower({t(c)}) IN ({vals}) THEN lower({t(c)}) END)"
 
 
-FIELD_SQL = {
-    "age": sql_int("age"),
-    "sex": sql_cat("sex", ("female", "male")),
-    "bmi": sql_double("bmi"),
-    "children": sql_int("children"),
-    "smoker": sql_cat("smoker", ("no", "yes")),
-    "expenses": sql_double("expenses"),
-}
+def field_sql(name: str, expr: str | None = None) -> str:
+    """The typed value of field ``name`` read from ``expr`` (default: the column)."""
+    expr = expr or name
+    if name in ("age", "children"):
+        return sql_int(expr)
+    if name in ("bmi", "expenses"):
+        return sql_double(expr)
+    if name == "sex":
+        return sql_cat(expr, ("female", "male"))
+    if name == "smoker":
+        return sql_cat(expr, ("no", "yes"))
+    return expr
+
+
+FIELD_SQL = {n: field_sql(n) for n in ("age", "sex", "bmi", "children", "smoker", "expenses")}
 
 TRAINING_FIELDS = ("age", "sex", "bmi", "children", "smoker", "expenses")
 SCORING_FIELDS = ("age", "sex", "bmi", "children", "smoker")
@@ -122,8 +129,13 @@ def utc_date(c: str) -> str:
 
 
 def csv_fields(c: str) -> str:
-    """List of the raw CSV fields of a line (quotes still on)."""
-    return f"""regexp_extract_all({c}, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)"""
+    """List of the raw CSV fields of a line (quotes still on).
+
+    Each match is a field followed by a comma or the end; the list may end
+    with one extra empty entry, which positional reads past the last field
+    see as empty, like a missing field.
+    """
+    return f"""regexp_extract_all({c}, '("(?:[^"]|"")*"|[^,]*)(?:,|$)', 1)"""
 
 
 def unquote(f: str) -> str:

@@ -24,7 +24,8 @@ from costforest.operators.features import FEATURES, fit_encoding
 from costforest.operators.forest import PREDICTION, forest_of, load_model, save_model
 from costforest.operators.messages import classify_messages
 from costforest.plans.inputs import spec_of, valid_training
-from costforest.plans.messaging import scoring_payloads, topic_lines
+from costforest.plans.messaging import MESSAGE_FIELDS_CTE, scoring_payloads, topic_lines
+from costforest.plans.sql_parts import field_sql
 from costforest.plans.scoring import batch_predict
 from costforest.plans.training import trained_model
 from costforest.session import work_path
@@ -303,3 +304,35 @@ def batch_stream_consistency(spark: SparkSession, folder: str) -> DataFrame:
         "file_path", "line_no", F.col(PREDICTION).alias("batch_prediction"))
     return batch.join(streamed, ["file_path", "line_no"], "left").select(
         "file_path", "line_no", "batch_prediction", "stream_prediction")
+
+
+# Reference SQL (DuckDB, tables as views): the final results of the
+# model-free stream jobs, stated over the whole message table.
+
+STREAM_PARSE_QUARANTINE_SQL = f"""WITH {MESSAGE_FIELDS_CTE}
+SELECT partition, "offset", reason,
+  CASE WHEN reason IN ('null_value', 'bad_utf8') THEN NULL ELSE txt END AS payload
+FROM classified WHERE reason IS NOT NULL"""
+
+STREAM_RESTART_RECOVERY_SQL = f"""WITH {MESSAGE_FIELDS_CTE}
+SELECT partition, "offset", {field_sql('age', 'raw_age')} AS age,
+  {field_sql('sex', 'raw_sex')} AS sex, {field_sql('bmi', 'raw_bmi')} AS bmi,
+  {field_sql('children', 'raw_children')} AS children,
+  {field_sql('smoker', 'raw_smoker')} AS smoker, "timestamp"
+FROM classified WHERE reason IS NULL"""
+
+STREAM_DEDUPE_RETRIES_SQL = """SELECT partition, "offset", "timestamp" FROM (
+  SELECT *, lag(value) OVER w AS pv, lag("timestamp") OVER w AS pt
+  FROM expense_messages WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset"))
+WHERE NOT coalesce(value IS NOT NULL AND value = pv
+                   AND epoch_us("timestamp") - epoch_us(pt) BETWEEN 0 AND 900000000, false)"""
+
+MESSAGES_PER_HOUR_SQL = f"""WITH {MESSAGE_FIELDS_CTE},
+flagged AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM classified)
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS window_start,
+  count(*) AS n_messages, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+  count(*) FILTER (WHERE "timestamp" < m) AS n_late
+FROM flagged GROUP BY 1"""
