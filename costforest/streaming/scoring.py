@@ -71,6 +71,11 @@ class ScoringWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            # An empty batch writes no data, so the last snapshot and the
+            # documents stay as they are; only the log records the batch.
+            self._log(spark, batch_id, 0, 0, False)
+            return
         classified = classify_messages(batch, self.spec, keep=self.keep + ["timestamp"])
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -90,14 +95,17 @@ class ScoringWriter:
             counts = classified.agg(
                 F.count(F.lit(1)).alias("n_messages"),
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("n_scored")).first()
-            log = spark.createDataFrame(
-                [(int(batch_id), int(counts["n_messages"]), int(counts["n_scored"]), wrote)],
-                "batch BIGINT, n_messages BIGINT, n_scored BIGINT, snapshot_written BOOLEAN")
-            self.out.write(BATCH_LOG, log, batch_id)
+            self._log(spark, batch_id, counts["n_messages"], counts["n_scored"], wrote)
             scored.unpersist()
         finally:
             classified.unpersist()
 
+    def _log(self, spark, batch_id: int, n_messages: int, n_scored: int, wrote: bool) -> None:
+        log = spark.createDataFrame(
+            [(int(batch_id), int(n_messages), int(n_scored), bool(wrote))],
+            "batch BIGINT, n_messages BIGINT, n_scored BIGINT, snapshot_written BOOLEAN")
+        self.out.write(BATCH_LOG, log, batch_id)
+
 
 def run_available(stream: DataFrame, callback, checkpoint: str,
                   name: str | None = None) -> StreamingQuery:
