@@ -40,8 +40,13 @@ def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int =
             .parquet(folder))
 
 
-def replay_folder(messages: DataFrame, folder: str, chunks: int = 4) -> str:
-    """Stage a message table as ``chunks`` files, in offset order, for a file stream.
+def replay_folder(messages: DataFrame, folder: str, chunks: int = 4,
+                  rows_per_chunk: int = 5_000_000) -> str:
+    """Stage a message table in offset-ordered chunks for a file stream.
+
+    The table is cut into at least ``chunks`` chunks and more when needed to
+    keep each chunk near ``rows_per_chunk`` messages, so one micro-batch of
+    the replay stays bounded whatever the size of the table.
 
     Each chunk holds a contiguous offset range of every partition and is
     written by its own job, after the previous one, so all its files are
@@ -50,6 +55,8 @@ def replay_folder(messages: DataFrame, folder: str, chunks: int = 4) -> str:
     that precedes one already delivered.  Chunk bounds come from
     approximate quantiles of the offsets; each chunk is written in parallel.
     """
+    total = messages.count()
+    chunks = max(chunks, -(-total // rows_per_chunk))
     qs = [i / chunks for i in range(1, chunks)]
     bounds = messages.agg(F.percentile_approx("offset", qs, 10000).alias("b")).first()["b"] or []
     edges = [None] + sorted(set(bounds)) + [None]
