@@ -29,21 +29,40 @@ from costforest.spec import ExpenseSpec
 MAX_FIELDS = 12
 
 
-def _text_lines(spark: SparkSession, folder: str, glob: str | None) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    text = reader.text(folder)
+def _with_metadata(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_id"),
         F.col("value"))
 
 
+def _text_lines(spark: SparkSession, folder: str, glob: str | None) -> DataFrame:
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return with_row_ids(_with_metadata(reader.text(folder)))
+
+
+def text_stream(spark: SparkSession, folder: str, glob: str = "*.csv",
+                max_files_per_trigger: int = 100) -> DataFrame:
+    """New text files of a folder as a stream, with their file metadata.
+
+    The stream source records every file it has handed out in the query's
+    checkpoint, so each file is read once across runs and restarts.
+    """
+    reader = (spark.readStream.option("pathGlobFilter", glob)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+    return _with_metadata(reader.text(folder))
+
+
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """Add ``_id``, increasing along the lines of each file split."""
+    return lines.withColumn("_id", F.monotonically_increasing_id())
+
+
 def _splits(text: DataFrame) -> DataFrame:
     """One row per file split: first row id, line count, lines before it, first line.
 
@@ -75,13 +94,17 @@ def numbered_lines(spark: SparkSession, folder: str, glob: str | None = None) ->
 
 def scan_zone(spark: SparkSession, folder: str, spec: ExpenseSpec, zone: str = LANDING,
               glob: str | None = None):
-    """``(files, rows)`` of a folder of CSV files, shaped like the zone tables.
+    """``(files, rows)`` of a folder of CSV files, shaped like the zone tables."""
+    return zone_tables(_text_lines(spark, folder, glob), spec, zone)
+
+
+def zone_tables(text: DataFrame, spec: ExpenseSpec, zone: str = LANDING):
+    """``(files, rows)`` from text lines with file metadata and row ids.
 
     The lines join the split table on ``(file_path, block_start)``, a key
     that spreads a large file over many tasks; the header positions travel
     on the split table (one row per split).
     """
-    text = _text_lines(spark, folder, glob)
     splits = _splits(text)
     headers = splits.filter(F.col("block_start") == 0).select(
         "file_path", "file_name", "size_bytes", "modified_at",
