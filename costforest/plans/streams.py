@@ -39,6 +39,7 @@ from costforest.streaming.sinks import BatchFolders
 
 RETRY_WINDOW_MS = 15 * 60 * 1000
 REPLAY_CHUNKS = 4
+REPLAY_FILES = 8
 
 _REPLAYS: dict = {}
 _RUNS: dict = {}
@@ -53,10 +54,16 @@ def message_replay(spark: SparkSession, folder: str, chunks: int = REPLAY_CHUNKS
     key = _key(spark, folder) + (chunks,)
     if key not in _REPLAYS:
         _REPLAYS[key] = replay_folder(table(spark, folder, "expense_messages"),
-                                      work_path(spark, "topic_replay"), chunks)
+                                      work_path(spark, "topic_replay"), chunks,
+                                      files_per_chunk=REPLAY_FILES)
     return _REPLAYS[key]
 
 
+def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The replayed topic as a stream, about one chunk per micro-batch."""
+    return folder_stream(spark, message_replay(spark, folder), max_files_per_trigger=REPLAY_FILES)
+
+
 def scoring_run(spark: SparkSession, folder: str) -> str:
     """Output root of one complete scoring run over the topic (once per session)."""
     key = _key(spark, folder)
@@ -65,7 +72,7 @@ def scoring_run(spark: SparkSession, folder: str) -> str:
         _, model_path, _ = trained_model(spark, folder)
         out = work_path(spark, "stream_predict")
         writer = ScoringWriter(load_model(model_path), spec, out)
-        run_available(folder_stream(spark, message_replay(spark, folder)), writer,
+        run_available(topic_stream(spark, folder), writer,
                       f"{out}/_checkpoint")
         _RUNS[key] = out
     return _RUNS[key]
@@ -176,12 +183,11 @@ def stream_restart_recovery(spark: SparkSession, folder: str, first_run_batches:
     the same checkpoint and finishes the topic.
     """
     spec = spec_of(spark, folder)
-    replay = message_replay(spark, folder)
     out = work_path(spark, "stream_restart_recovery")
     checkpoint = f"{out}/_checkpoint"
     writer = ValidMessageWriter(spec, out)
-    run_then_stop(folder_stream(spark, replay), writer, checkpoint, first_run_batches)
-    run_available(folder_stream(spark, replay), writer, checkpoint)
+    run_then_stop(topic_stream(spark, folder), writer, checkpoint, first_run_batches)
+    run_available(topic_stream(spark, folder), writer, checkpoint)
     schema = ("partition INT, offset BIGINT, age INT, sex STRING, bmi DOUBLE, children INT, "
               "smoker STRING, timestamp TIMESTAMP")
     return read_output(spark, out, "valid", schema).drop("batch_id")
@@ -201,7 +207,7 @@ class DecodedBatchWriter:
 def micro_batch_write(spark: SparkSession, folder: str) -> DataFrame:
     """Every message once, with its decoded text and the id of its micro-batch."""
     out = work_path(spark, "micro_batch_write")
-    run_available(folder_stream(spark, message_replay(spark, folder)),
+    run_available(topic_stream(spark, folder),
                   DecodedBatchWriter(out), f"{out}/_checkpoint")
     return read_output(spark, out, "decoded", "partition INT, offset BIGINT, text STRING") \
         .select("partition", "offset", "text", F.col("batch_id").cast("bigint"))
@@ -217,7 +223,7 @@ def transformer_chain(spark: SparkSession, folder: str) -> DataFrame:
     forest_path = save_model(forest_of(model), f"{base}/forest")
     from pyspark.ml.regression import RandomForestRegressionModel
     chain = [PipelineModel.load(encoding_path), RandomForestRegressionModel.load(forest_path)]
-    stream = folder_stream(spark, message_replay(spark, folder))
+    stream = topic_stream(spark, folder)
     valid = classify_messages(stream, spec).filter(F.col("reason").isNull())
     scored = apply_chain(valid, chain).select(
         "partition", "offset", vector_to_array(F.col(FEATURES)).alias(FEATURES), PREDICTION)
@@ -257,7 +263,7 @@ def messages_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """
     spec = spec_of(spark, folder)
     out = work_path(spark, "messages_per_hour")
-    stream = folder_stream(spark, message_replay(spark, folder))
+    stream = topic_stream(spark, folder)
     classified = classify_messages(stream, spec, keep=["topic", "partition", "offset",
                                                        "timestamp", "value"])
     flagged = sequence_flags(classified.withColumn("valid", F.col("reason").isNull()),
@@ -275,7 +281,7 @@ def stream_dedupe_retries(spark: SparkSession, folder: str,
     """The stream without producer retries (same payload as the previous
     message of the partition, 0 to 15 minutes later)."""
     out = work_path(spark, "stream_dedupe_retries")
-    stream = folder_stream(spark, message_replay(spark, folder))
+    stream = topic_stream(spark, folder)
     flagged = sequence_flags(stream)
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     retry = F.col("same_value") & (gap >= 0) & (gap <= F.lit(window_ms * 1000))

@@ -41,7 +41,7 @@ def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int =
 
 
 def replay_folder(messages: DataFrame, folder: str, chunks: int = 4,
-                  rows_per_chunk: int = 5_000_000) -> str:
+                  rows_per_chunk: int = 5_000_000, files_per_chunk: int = 8) -> str:
     """Stage a message table in offset-ordered chunks for a file stream.
 
     The table is cut into at least ``chunks`` chunks and more when needed to
@@ -52,8 +52,11 @@ def replay_folder(messages: DataFrame, folder: str, chunks: int = 4,
     written by its own job, after the previous one, so all its files are
     newer than those of earlier chunks.  The file stream source takes files
     oldest first, so a micro-batch never holds a message of a partition
-    that precedes one already delivered.  Chunk bounds come from
-    approximate quantiles of the offsets; each chunk is written in parallel.
+    that precedes one already delivered.  Within a chunk, each topic
+    partition's messages go to one of ``files_per_chunk`` files, so a
+    micro-batch of several files is read by several tasks and still never
+    splits a partition's chunk.  Chunk bounds come from approximate
+    quantiles of the offsets.
     """
     total = messages.count()
     chunks = max(chunks, -(-total // rows_per_chunk))
@@ -67,7 +70,8 @@ def replay_folder(messages: DataFrame, folder: str, chunks: int = 4,
             part = part.filter(F.col("offset") > F.lit(lo))
         if hi is not None:
             part = part.filter(F.col("offset") <= F.lit(hi))
-        part.write.mode("append").parquet(folder)
+        part.repartition(files_per_chunk, "topic", "partition") \
+            .write.mode("append").parquet(folder)
     return folder
 
 

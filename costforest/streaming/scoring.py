@@ -33,7 +33,7 @@ from costforest.functions.timefmt import epoch_millis
 from costforest.operators.forest import PREDICTION
 from costforest.operators.messages import classify_messages
 from costforest.spec import ExpenseSpec
-from costforest.streaming.sinks import BatchFolders, write_documents, write_snapshot
+from costforest.streaming.sinks import BatchFolders, replace_snapshot, write_documents
 
 SCORED = "scored"
 DEAD_LETTER = "dead_letter"
@@ -71,32 +71,36 @@ class ScoringWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            # An empty batch writes no data, so the last snapshot and the
-            # documents stay as they are; only the log records the batch.
-            self._log(spark, batch_id, 0, 0, False)
-            return
         classified = classify_messages(batch, self.spec, keep=self.keep + ["timestamp"])
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            scored = score_messages(self.model, classified, self.spec, self.keep)
-            scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-            self.out.write(SCORED, scored, batch_id)
-            rejected = classified.filter(F.col("reason").isNotNull()).select(
-                *self.keep, "reason",
-                F.when(~F.col("reason").isin("null_value", "bad_utf8"), F.col("payload"))
-                .alias("payload"))
-            self.out.write(DEAD_LETTER, rejected, batch_id)
-            write_documents(scored, self.out.path(DOCUMENTS), batch_id, DOCUMENT_FIELDS,
-                            self.keep, self.documents_format, self.documents_options)
-            wrote = False
-            if self.snapshot:
-                wrote = write_snapshot(scored.select(*SNAPSHOT_FIELDS), self.out.path(SNAPSHOT))
+            # One job counts the batch and fills the cache the writes read.
             counts = classified.agg(
                 F.count(F.lit(1)).alias("n_messages"),
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("n_scored")).first()
-            self._log(spark, batch_id, counts["n_messages"], counts["n_scored"], wrote)
-            scored.unpersist()
+            n_messages, n_scored = int(counts["n_messages"]), int(counts["n_scored"])
+            if n_messages == 0:
+                # An empty batch writes no data, so the last snapshot and the
+                # documents stay as they are; only the log records the batch.
+                self._log(spark, batch_id, 0, 0, False)
+                return
+            scored = score_messages(self.model, classified, self.spec, self.keep)
+            scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                self.out.write(SCORED, scored, batch_id)
+                rejected = classified.filter(F.col("reason").isNotNull()).select(
+                    *self.keep, "reason",
+                    F.when(~F.col("reason").isin("null_value", "bad_utf8"), F.col("payload"))
+                    .alias("payload"))
+                self.out.write(DEAD_LETTER, rejected, batch_id)
+                write_documents(scored, self.out.path(DOCUMENTS), batch_id, DOCUMENT_FIELDS,
+                                self.keep, self.documents_format, self.documents_options)
+                wrote = self.snapshot and n_scored > 0
+                if wrote:
+                    replace_snapshot(scored.select(*SNAPSHOT_FIELDS), self.out.path(SNAPSHOT))
+            finally:
+                scored.unpersist()
+            self._log(spark, batch_id, n_messages, n_scored, wrote)
         finally:
             classified.unpersist()
 

@@ -77,5 +77,10 @@ def write_snapshot(df: DataFrame, path: str) -> bool:
     """
     if df.isEmpty():
         return False
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    replace_snapshot(df, path)
     return True
+
+
+def replace_snapshot(df: DataFrame, path: str) -> None:
+    """Overwrite the headered CSV snapshot at ``path`` with ``df``."""
+    df.write.mode("overwrite").option("header", "true").csv(path)
