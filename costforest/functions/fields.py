@@ -40,24 +40,37 @@ def trimmed(c) -> Column:
     return F.trim(_col(c), F.lit(WHITESPACE))
 
 
-def parse_int(c) -> Column:
-    """Whole number of INT range, else null."""
-    t = trimmed(c)
+def int_of_trimmed(t: Column) -> Column:
+    """Whole number of INT range from already trimmed text, else null."""
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
-def parse_double(c) -> Column:
-    """Finite decimal number, else null."""
-    t = trimmed(c)
+def double_of_trimmed(t: Column) -> Column:
+    """Finite decimal number from already trimmed text, else null."""
     d = t.try_cast("double")
     finite = ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
     return F.when(t.rlike(DECIMAL_TEXT) & finite, d)
 
 
+def category_of_trimmed(t: Column, allowed) -> Column:
+    """Lower-cased text from already trimmed text when allowed, else null."""
+    v = F.lower(t)
+    return F.when(v.isin(*allowed), v)
+
+
+def parse_int(c) -> Column:
+    """Whole number of INT range, else null."""
+    return int_of_trimmed(trimmed(c))
+
+
+def parse_double(c) -> Column:
+    """Finite decimal number, else null."""
+    return double_of_trimmed(trimmed(c))
+
+
 def parse_category(c, allowed) -> Column:
     """Lower-cased, trimmed text when it is an allowed value, else null."""
-    v = F.lower(trimmed(c))
-    return F.when(v.isin(*allowed), v)
+    return category_of_trimmed(trimmed(c), allowed)
 
 
 def normalised_text(c) -> Column:
@@ -69,15 +82,21 @@ def normalised_text(c) -> Column:
 def parse_field(spec: ExpenseSpec, name: str, c=None) -> Column:
     """Parse one field of the expense schema by its configured type."""
     src = _col(name if c is None else c)
+    return parse_trimmed_field(spec, name, trimmed(src), src)
+
+
+def parse_trimmed_field(spec: ExpenseSpec, name: str, t: Column, src: Column | None = None) -> Column:
+    """Parse a field from its trimmed text ``t``; strings keep ``src`` as written."""
     kind = spec.types[name].upper()
     if name in spec.categories:
-        return parse_category(src, spec.categories[name])
-    if kind in ("INT", "INTEGER", "BIGINT", "LONG"):
-        return parse_int(src) if kind in ("INT", "INTEGER") else \
-            F.when(trimmed(src).rlike(INTEGER_TEXT), trimmed(src).try_cast("bigint"))
+        return category_of_trimmed(t, spec.categories[name])
+    if kind in ("INT", "INTEGER"):
+        return int_of_trimmed(t)
+    if kind in ("BIGINT", "LONG"):
+        return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
     if kind in ("DOUBLE", "FLOAT"):
-        return parse_double(src)
-    return src
+        return double_of_trimmed(t)
+    return t if src is None else src
 
 
 def cast_field(spec: ExpenseSpec, name: str, c=None) -> Column:

@@ -1,8 +1,13 @@
 """Typing and validation of text lines.
 
-``check_lines`` adds typed columns and the first failing field in one
-projection; ``valid_lines`` and ``rejected_lines`` split on it.  Both are
-narrow transformations of the input, with no shuffle.
+``check_lines`` adds typed columns and the first failing field;
+``valid_lines`` and ``rejected_lines`` split on it.  All are narrow
+transformations of the input, with no shuffle.
+
+The work is staged in three projections (trim, parse, verdict) so that
+each trim and each pattern match runs once per field: Spark keeps a
+projection whose expensive results are used several times by the next
+one instead of inlining them.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costforest.functions.fields import first_failure, parse_field
+from costforest.functions.fields import first_failure, parse_trimmed_field, trimmed
 from costforest.spec import ExpenseSpec
 
 REASON = "reason"
@@ -25,13 +30,18 @@ def check_lines(lines: DataFrame, spec: ExpenseSpec, fields=None,
     lines pass ``spec.feature_fields``.
     """
     fields = tuple(fields or spec.checked_fields)
-    parsed = {f: parse_field(spec, f) for f in fields}
-    raw = {f: F.col(f) for f in fields}
-    reason, raw_value = first_failure(spec, fields, parsed, raw)
-    return lines.select(
-        *keep,
-        *[parsed[f].alias(f) for f in fields],
-        reason.alias(REASON), raw_value.alias(RAW_VALUE))
+    keep = list(keep)
+    raw_names = [f"_raw_{f}" for f in fields]
+    trimmed_text = lines.select(
+        *keep, *[F.col(f).alias(r) for f, r in zip(fields, raw_names)],
+        *[trimmed(f).alias(f"_t_{f}") for f in fields])
+    parsed = trimmed_text.select(
+        *keep, *raw_names,
+        *[parse_trimmed_field(spec, f, F.col(f"_t_{f}"), F.col(f"_raw_{f}")).alias(f)
+          for f in fields])
+    reason, raw_value = first_failure(
+        spec, fields, {f: F.col(f) for f in fields}, {f: F.col(f"_raw_{f}") for f in fields})
+    return parsed.select(*keep, *fields, reason.alias(REASON), raw_value.alias(RAW_VALUE))
 
 
 def valid_lines(lines: DataFrame, spec: ExpenseSpec, fields=None,
