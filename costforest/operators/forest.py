@@ -44,9 +44,14 @@ class ForestSettings:
 
 def fit_model(train: DataFrame, spec: ExpenseSpec,
               settings: ForestSettings = ForestSettings(),
-              handle_invalid: str = "error") -> PipelineModel:
-    """Fit encoding and forest on ``train`` as one pipeline."""
+              handle_invalid: str = "error", persist: bool = True) -> PipelineModel:
+    """Fit encoding and forest on ``train`` as one pipeline.
+
+    ``persist=False`` when the caller already holds the input in storage.
+    """
     stages = encoding_stages(spec, handle_invalid) + [settings.estimator(spec.label)]
+    if not persist:
+        return Pipeline(stages=stages).fit(train)
     data = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=stages).fit(data)

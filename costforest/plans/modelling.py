@@ -1,7 +1,8 @@
 """Feature encoding, splits, forest fitting and evaluation jobs.
 
-The valid training lines are persisted once per job where several passes
-read them (fitting, then scoring both sides), and released at the end.
+Jobs that make several passes over the valid training lines (fitting,
+then scoring both sides) first write them as a table below the checkpoint
+root, then persist that table for the passes and release it at the end.
 Model metadata (dictionaries, trees, importances) is small and built into
 DataFrames on the Spark driver; every pass over lines runs on executors.
 """
@@ -23,7 +24,7 @@ from costforest.operators.metrics import regression_metrics
 from costforest.operators.splits import SPLIT, fold_of, keyed_split, random_split
 from costforest.plans.inputs import spec_of, training_lines, valid_training
 from costforest.plans.sql_parts import lines_ctes, md5_hash, valid_ctes
-from costforest.session import work_path
+from costforest.session import materialize, work_path
 
 
 def index_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +100,7 @@ def keyed_forest(spark: SparkSession, folder: str, seed: int = 0):
     if key not in _FORESTS:
         spec = spec_of(spark, folder)
         valid = valid_training(spark, folder, spec)
+        valid = materialize(valid, "fit_forest_input")
         encoding = fit_encoding(valid, spec)
         train = encoding.transform(keyed_split(valid).filter(F.col(SPLIT) == "train"))
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -173,12 +175,14 @@ def kfold_forest_cv(spark: SparkSession, folder: str, k: int = 5, seed: int = 0)
     for the k fits and released afterwards.
     """
     spec = spec_of(spark, folder)
-    data = valid_training(spark, folder, spec).withColumn("fold", fold_of(k))
+    data = materialize(valid_training(spark, folder, spec).withColumn("fold", fold_of(k)),
+                       "kfold_input")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     try:
         for fold in range(k):
-            model = fit_model(data.filter(F.col("fold") != fold), spec, ForestSettings(seed=seed))
+            model = fit_model(data.filter(F.col("fold") != fold), spec, ForestSettings(seed=seed),
+                              persist=False)
             scored = model.transform(data.filter(F.col("fold") == fold))
             m = regression_metrics(scored, label=spec.label).withColumn("fold", F.lit(fold))
             results.append(m)
@@ -202,7 +206,7 @@ def forest_depth_sweep(spark: SparkSession, folder: str, depths=range(1, 9),
     The encoded lines are persisted once and shared by all fits.
     """
     spec = spec_of(spark, folder)
-    data = keyed_split(valid_training(spark, folder, spec))
+    data = materialize(keyed_split(valid_training(spark, folder, spec)), "depth_sweep_input")
     encoding = fit_encoding(data.filter(F.col(SPLIT) == "train"), spec)
     encoded = encoding.transform(data).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []

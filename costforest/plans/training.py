@@ -17,7 +17,7 @@ from costforest.operators.forest import ForestSettings, fit_model, save_model
 from costforest.operators.metrics import regression_metrics
 from costforest.operators.splits import SPLIT, random_split
 from costforest.plans.inputs import spec_of, valid_training
-from costforest.session import work_path
+from costforest.session import materialize, work_path
 from costforest.spec import ExpenseSpec
 
 
@@ -26,15 +26,19 @@ def train_and_evaluate(valid: DataFrame, spec: ExpenseSpec, model_path: str,
                        test_fraction: float = 0.2, seed: int = 0):
     """Fit on the train side, save the model, write and return the metrics.
 
+    The split lines are first written as a table (see ``materialize``), the
+    input of every pass the fit and the evaluation make.
+
     Returns ``(model, metrics)`` with metrics ``split, n, r2, rmse`` read
     back from the written table.
     """
     spark = valid.sparkSession
-    data = random_split(valid, test_fraction, seed, key_cols=("file_path", "line_no"))
+    data = materialize(random_split(valid, test_fraction, seed, key_cols=("file_path", "line_no")),
+                       "training_set")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_model(data.filter(F.col(SPLIT) == "train"), spec,
-                          ForestSettings(**{**settings.__dict__, "seed": seed}))
+                          ForestSettings(**{**settings.__dict__, "seed": seed}), persist=False)
         save_model(model, model_path)
         scored = model.transform(data)
         metrics = regression_metrics(scored, label=spec.label, by=[SPLIT])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should use for these jobs.  The caller owns the
 # session; ``recommended_conf`` is only a starting point.
@@ -44,3 +44,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint root and read it back.
+
+    Used before jobs that make many passes over one input (forest fits,
+    cross-validation): the lineage is cut at a table on shared storage, so
+    a lost executor's partitions are re-read, not recomputed from the raw
+    scan, and the exact input of the fit stays on record.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
