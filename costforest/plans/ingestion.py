@@ -96,6 +96,21 @@ def scoring_row_validation(spark: SparkSession, folder: str) -> DataFrame:
     return line_status(scoring_lines(spark, folder, spec), spec, spec.feature_fields)
 
 
+def scoring_rejections_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted scoring file: lines, scorable lines and rejections by field.
+
+    One aggregation by file over the checked lines, with partial
+    aggregation, so a large file costs one partial row per task.
+    """
+    spec = spec_of(spark, folder)
+    status = line_status(scoring_lines(spark, folder, spec), spec, spec.feature_fields)
+    counts = [F.count(F.when(F.col("status") == f"bad_{f}", 1)).alias(f"n_bad_{f}")
+              for f in spec.feature_fields]
+    return status.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("status") == "valid", 1)).alias("n_valid"), *counts)
+
+
 def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every arrived file: accepted or not, why, and how many lines it holds.
 
@@ -300,6 +315,13 @@ SCORING_ROW_VALIDATION_SQL = f"""WITH {lines_ctes()}
 SELECT file_path, line_no, coalesce({first_bad_field(SCORING_FIELDS)}, 'valid') AS status
 FROM score_lines"""
 
+SCORING_REJECTIONS_BY_FILE_SQL = f"""WITH {lines_ctes()},
+status AS (SELECT file_path, coalesce({first_bad_field(SCORING_FIELDS)}, 'valid') AS status
+           FROM score_lines)
+SELECT file_path, count(*) AS n_lines, count(*) FILTER (WHERE status = 'valid') AS n_valid,
+  {', '.join(f"count(*) FILTER (WHERE status = 'bad_{f}') AS n_bad_{f}" for f in SCORING_FIELDS)}
+FROM status GROUP BY file_path"""
+
 LANDING_FILE_INVENTORY_SQL = f"""WITH {decisions_cte()},
 counts AS (
   SELECT 'landing' AS zone, file_path, count(DISTINCT line_no) AS n_lines,

@@ -15,6 +15,7 @@ CASES = [
     (ingestion.training_row_quarantine, ingestion.TRAINING_ROW_QUARANTINE_SQL),
     (ingestion.scoring_row_validation, ingestion.SCORING_ROW_VALIDATION_SQL),
     (ingestion.landing_file_inventory, ingestion.LANDING_FILE_INVENTORY_SQL),
+    (ingestion.scoring_rejections_by_file, ingestion.SCORING_REJECTIONS_BY_FILE_SQL),
     (ingestion.late_file_arrivals, ingestion.LATE_FILE_ARRIVALS_SQL),
     (ingestion.daily_file_arrivals, ingestion.DAILY_FILE_ARRIVALS_SQL),
     (ingestion.training_set_growth, ingestion.TRAINING_SET_GROWTH_SQL),
