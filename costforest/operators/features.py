@@ -12,7 +12,7 @@ scoring always uses the training-time dictionaries and never refits them.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,6 @@ def one_hot_slots(model, lines: DataFrame, spec: ExpenseSpec, keep) -> DataFrame
 
 def indexer_of(model):
     """The fitted ``StringIndexerModel`` inside a pipeline model."""
-    from pyspark.ml.feature import StringIndexerModel
     for stage in model.stages:
         if isinstance(stage, StringIndexerModel):
             return stage

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costforest.operators.features import (
-    FEATURES, encoding_report, feature_array, fit_encoding, index_stage, one_hot_slots)
+    FEATURES, category_counts, dictionary_table, encoding_report, fit_encoding, index_stage,
+    one_hot_slots)
 from costforest.operators.forest import (
     PREDICTION, ForestSettings, fit_model, importance_table, load_model, save_model,
     tree_summary)
@@ -37,7 +38,6 @@ def index_categories(spark: SparkSession, folder: str) -> DataFrame:
     lines = training_lines(spark, folder, spec)
     cats = list(spec.categorical)
     model = index_stage(cats, spec, "keep").fit(lines)
-    from costforest.operators.features import category_counts, dictionary_table
     labels = dictionary_table(spark, model, cats)
     counts = category_counts(lines, cats)
     return labels.join(counts, ["column_name", "category"]).select(

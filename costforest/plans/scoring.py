@@ -18,7 +18,7 @@ from costforest.operators.forest import PREDICTION, load_model, save_model
 from costforest.operators.validation import REASON, RAW_VALUE, check_lines
 from costforest.plans.inputs import spec_of, valid_scoring, valid_training
 from costforest.plans.sql_parts import valid_ctes
-from costforest.plans.training import trained_model
+from costforest.plans.training import train_and_evaluate, trained_model
 from costforest.session import work_path
 from costforest.sources.landing import SCORING, accepted_files, accepted_lines
 from costforest.sources.tables import table
@@ -79,7 +79,6 @@ def train_then_predict(spark: SparkSession, folder: str) -> DataFrame:
     the saved model from storage.
     """
     spec = spec_of(spark, folder)
-    from costforest.plans.training import train_and_evaluate
     base = work_path(spark, "train_then_predict")
     train_and_evaluate(valid_training(spark, folder, spec), spec,
                        f"{base}/model", f"{base}/metrics")
