@@ -224,7 +224,8 @@ FROM score_lines"""
 WRITTEN_ROW_COUNT_SQL = f"""WITH {lines_ctes()}
 SELECT count(*) AS rows_written FROM score_lines"""
 
-DECODE_MESSAGES_SQL = """SELECT TRY(decode(value)) AS text, "timestamp" FROM expense_messages"""
+DECODE_MESSAGES_SQL = """SELECT TRY(decode(value)) AS text, timezone('UTC', "timestamp") AS "timestamp"
+FROM expense_messages"""
 
 TIMESTAMP_MILLIS_SQL = """SELECT partition, "offset",
   CAST(floor(epoch_us("timestamp") / 1000) AS BIGINT) AS timestamp_ms
@@ -233,11 +234,11 @@ FROM expense_messages"""
 PARTITION_OFFSET_SUMMARY_SQL = """SELECT topic, partition, count(*) AS n,
   min("offset") AS min_offset, max("offset") AS max_offset,
   max("offset") - min("offset") + 1 - count(*) AS missing,
-  min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+  timezone('UTC', min("timestamp")) AS first_ts, timezone('UTC', max("timestamp")) AS last_ts,
   count(*) FILTER (WHERE value IS NULL) AS n_null_value
 FROM expense_messages GROUP BY topic, partition"""
 
-MESSAGE_LATE_ARRIVALS_SQL = """SELECT partition, "offset", "timestamp",
+MESSAGE_LATE_ARRIVALS_SQL = """SELECT partition, "offset", timezone('UTC', "timestamp") AS "timestamp",
   CAST(floor((epoch_us(m) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
 FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
@@ -284,7 +285,7 @@ FROM split WHERE txt IS NOT NULL GROUP BY 1"""
 PARSE_MESSAGES_SQL = f"""WITH {MESSAGE_FIELDS_CTE}
 SELECT partition, "offset", {sql_int('raw_age')} AS age, raw_sex AS sex,
   {sql_double('raw_bmi')} AS bmi, {sql_int('raw_children')} AS children,
-  raw_smoker AS smoker, raw_region AS region, "timestamp"
+  raw_smoker AS smoker, raw_region AS region, timezone('UTC', "timestamp") AS "timestamp"
 FROM fields"""
 
 MESSAGE_PARSE_ERRORS_SQL = f"""WITH {MESSAGE_FIELDS_CTE}

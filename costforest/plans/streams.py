@@ -323,10 +323,10 @@ STREAM_RESTART_RECOVERY_SQL = f"""WITH {MESSAGE_FIELDS_CTE}
 SELECT partition, "offset", {field_sql('age', 'raw_age')} AS age,
   {field_sql('sex', 'raw_sex')} AS sex, {field_sql('bmi', 'raw_bmi')} AS bmi,
   {field_sql('children', 'raw_children')} AS children,
-  {field_sql('smoker', 'raw_smoker')} AS smoker, "timestamp"
+  {field_sql('smoker', 'raw_smoker')} AS smoker, timezone('UTC', "timestamp") AS "timestamp"
 FROM classified WHERE reason IS NULL"""
 
-STREAM_DEDUPE_RETRIES_SQL = """SELECT partition, "offset", "timestamp" FROM (
+STREAM_DEDUPE_RETRIES_SQL = """SELECT partition, "offset", timezone('UTC', "timestamp") AS "timestamp" FROM (
   SELECT *, lag(value) OVER w AS pv, lag("timestamp") OVER w AS pt
   FROM expense_messages WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset"))
 WHERE NOT coalesce(value IS NOT NULL AND value = pv
