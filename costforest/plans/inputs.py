@@ -21,8 +21,15 @@ TRAINING_TEXT = ("file_path", "line_no", "age", "sex", "bmi", "children",
                  "smoker", "region", "expenses")
 
 
+_SPECS: dict = {}
+
+
 def spec_of(spark: SparkSession, folder: str) -> ExpenseSpec:
-    return expense_spec(spark, folder)
+    """The folder's column spec, read once per session (a fixed-size table)."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _SPECS:
+        _SPECS[key] = expense_spec(spark, folder)
+    return _SPECS[key]
 
 
 def training_lines(spark: SparkSession, folder: str, spec: ExpenseSpec | None = None) -> DataFrame:

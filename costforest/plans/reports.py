@@ -73,13 +73,15 @@ def scoring_vs_training_drift(spark: SparkSession, folder: str) -> DataFrame:
     spec = spec_of(spark, folder)
     train = valid_training(spark, folder, spec)
     score = valid_scoring(spark, folder, spec)
-    n_train = train.agg(F.count(F.lit(1))).scalar()
-    n_score = score.agg(F.count(F.lit(1))).scalar()
     train_bins = _bins(train).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("nt"))
     score_bins = _bins(score).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("ns"))
     both = train_bins.join(score_bins, ["feature", "bin"], "full")
-    ts = F.coalesce(F.col("nt") / n_train, F.lit(0.0))
-    ss = F.coalesce(F.col("ns") / n_score, F.lit(0.0))
+    # Every valid line falls in exactly one bin of each feature, so a
+    # feature's bin counts sum to the line count: the totals come from the
+    # binned table (a few hundred rows), not from another pass over lines.
+    per_feature = Window.partitionBy("feature")
+    ts = F.coalesce(F.col("nt") / F.sum("nt").over(per_feature), F.lit(0.0))
+    ss = F.coalesce(F.col("ns") / F.sum("ns").over(per_feature), F.lit(0.0))
     out = both.select("feature", "bin", ts.alias("train_share"), ss.alias("score_share"))
     psi = F.when((F.col("train_share") > 0) & (F.col("score_share") > 0),
                  (F.col("score_share") - F.col("train_share"))
