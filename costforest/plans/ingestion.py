@@ -9,6 +9,7 @@ are tiny, so a file holding a third of all lines does not overload one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,27 +61,34 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid training lines, typed; the input of every modelling job."""
+    """Valid training lines, typed; the input of every modelling job.
+
+    The valid lines are written as a typed table and the others to a
+    quarantine table with their reason; the result is the typed table.
+    """
     spec = spec_of(spark, folder)
-    return valid_training(spark, folder, spec).select(
-        "file_path", "line_no", *spec.checked_fields)
+    base = work_path(spark, "validated_training")
+    valid_path, _ = write_validated(training_lines(spark, folder, spec), spec,
+                                    f"{base}/valid", f"{base}/quarantine")
+    return spark.read.parquet(valid_path).select("file_path", "line_no", *spec.checked_fields)
 
 
-def write_validated(lines: DataFrame, spec, valid_path: str, quarantine_path: str):
+def write_validated(lines: DataFrame, spec, valid_path: str, quarantine_path: str,
+                    fields=None):
     """Write valid lines as a typed table and invalid ones to quarantine.
 
-    The checked lines are written once to the valid path's staging area,
-    then split, so the text is parsed once.
+    The checked lines are persisted for the two writes, so the text is
+    parsed once, and released afterwards.
     """
-    checked = check_lines(lines, spec)
-    staged = f"{valid_path}_checked"
-    checked.write.mode("overwrite").parquet(staged)
-    done = lines.sparkSession.read.parquet(staged)
-    (done.filter(F.col("reason").isNull()).drop("reason", "raw_value")
-         .write.mode("overwrite").parquet(valid_path))
-    (done.filter(F.col("reason").isNotNull())
-         .select("file_path", "line_no", "reason", "raw_value")
-         .write.mode("overwrite").parquet(quarantine_path))
+    checked = check_lines(lines, spec, fields).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (checked.filter(F.col("reason").isNull()).drop("reason", "raw_value")
+                .write.mode("overwrite").parquet(valid_path))
+        (checked.filter(F.col("reason").isNotNull())
+                .select("file_path", "line_no", "reason", "raw_value")
+                .write.mode("overwrite").parquet(quarantine_path))
+    finally:
+        checked.unpersist()
     return valid_path, quarantine_path
 
 
@@ -91,9 +99,25 @@ def training_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_row_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct line of accepted scoring files: 'valid' or 'bad_<field>'."""
+    """Every distinct line of accepted scoring files: 'valid' or 'bad_<field>'.
+
+    The statuses are written as a table and the invalid lines, with their
+    raw value, to a rejected-rows table; the result is the status table.
+    """
     spec = spec_of(spark, folder)
-    return line_status(scoring_lines(spark, folder, spec), spec, spec.feature_fields)
+    base = work_path(spark, "scoring_validation")
+    checked = check_lines(scoring_lines(spark, folder, spec), spec, spec.feature_fields)
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (checked.select("file_path", "line_no",
+                        F.coalesce(F.col("reason"), F.lit("valid")).alias("status"))
+                .write.mode("overwrite").parquet(f"{base}/status"))
+        (checked.filter(F.col("reason").isNotNull())
+                .select("file_path", "line_no", "reason", "raw_value")
+                .write.mode("overwrite").parquet(f"{base}/rejected"))
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{base}/status")
 
 
 def scoring_rejections_by_file(spark: SparkSession, folder: str) -> DataFrame:
