@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from costforest.spec import EXPENSE_SPEC, ExpenseSpec, spec_from_table
@@ -12,6 +13,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet",
+                    schema: str | None = None) -> DataFrame | None:
+    """Read a folder written by these jobs, or None when nothing is there yet."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def expense_spec(spark: SparkSession, folder: str) -> ExpenseSpec:
     """The spec from the folder's ``column_spec`` table, else the default."""
     try:

@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from costforest.sources.landing import LANDING, accepted_files
+from costforest.sources.tables import read_if_present
 from costforest.spec import ExpenseSpec
 
 LINE_COLUMNS = ("file_path", "line_no", "age", "sex", "bmi", "children",
@@ -35,23 +36,19 @@ class IncrementalTable:
         self.path = path.rstrip("/")
         self.empty_schema = empty_schema
 
-    def _exists(self, sub: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def committed_files(self) -> DataFrame:
-        if not self._exists("files"):
+        files = read_if_present(self.spark, f"{self.path}/files")
+        if files is None:
             return self.spark.createDataFrame([], "file_path STRING, run_id STRING")
-        return self.spark.read.parquet(f"{self.path}/files").select("file_path", "run_id")
+        return files.select("file_path", "run_id")
 
     def read(self) -> DataFrame:
         """Rows of committed runs."""
-        if not self._exists("files") or not self._exists("data"):
+        files = read_if_present(self.spark, f"{self.path}/files")
+        data = read_if_present(self.spark, f"{self.path}/data")
+        if files is None or data is None:
             return self.spark.createDataFrame([], self.empty_schema)
-        runs = self.committed_files().select("run_id").distinct()
-        data = self.spark.read.parquet(f"{self.path}/data")
+        runs = files.select("run_id").distinct()
         cols = [c for c in data.columns if c != "run_id"]
         return data.join(runs, "run_id", "left_semi").select(*cols)
 

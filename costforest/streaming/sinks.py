@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costforest.sources.tables import read_if_present
+
 BATCH_ID = "batch_id"
 
 
@@ -28,22 +30,16 @@ class BatchFolders:
         """Replace batch ``batch_id`` of output ``name`` with ``df``."""
         df.write.mode("overwrite").format(fmt).save(f"{self.path(name)}/{BATCH_ID}={batch_id}")
 
-    def exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
     def read(self, spark: SparkSession, name: str, schema: str | None = None,
              fmt: str = "parquet") -> DataFrame:
         """All batches of ``name`` with their ``batch_id`` column."""
-        if not self.exists(spark, name):
+        full = None if schema is None else f"{schema}, {BATCH_ID} BIGINT"
+        df = read_if_present(spark, self.path(name), fmt, full)
+        if df is None:
             if schema is None:
                 raise FileNotFoundError(self.path(name))
-            return spark.createDataFrame([], f"{schema}, {BATCH_ID} BIGINT")
-        reader = spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(f"{schema}, {BATCH_ID} BIGINT")
-        return reader.load(self.path(name))
+            return spark.createDataFrame([], full)
+        return df
 
 
 def document_text(df: DataFrame, fields) -> DataFrame:

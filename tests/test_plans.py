@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from costforest.operators.forest import ForestSettings, fit_model
-from costforest.plans import ingestion, messaging
+from costforest.plans import messaging
+from costforest.plans.inputs import valid_training
 from costforest.plans.scoring import score_lines
 from costforest.sources.tables import table
 from costforest.spec import EXPENSE_SPEC
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_scoring_adds_no_exchange_and_no_python(spark, sf001):
@@ -26,7 +33,7 @@ def test_scoring_adds_no_exchange_and_no_python(spark, sf001):
 
 
 def test_validation_prunes_region_and_pushes_zone_filter(spark, sf001):
-    plan = _plan(ingestion.validate_training_rows(spark, sf001))
+    plan = _plan(valid_training(spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     rows_scan = next(s for s in scans if "expense_rows" in s)
     assert "region" not in rows_scan.split("ReadSchema")[1]
