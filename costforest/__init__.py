@@ -17,5 +17,3 @@ Layout:
 * ``plans``       the end-to-end jobs, each a function of (spark, folder)
 * ``streaming``   Structured Streaming scoring, sinks and stateful steps
 """
-
-__all__ = ["spec"]

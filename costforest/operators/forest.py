@@ -31,13 +31,14 @@ class ForestSettings:
     max_bins: int = 32
     subsampling_rate: float = 1.0
     feature_subset: str = "auto"
+    bootstrap: bool = True
     seed: int = 0
 
     def estimator(self, label: str) -> RandomForestRegressor:
         return RandomForestRegressor(
             featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION,
             numTrees=self.num_trees, maxDepth=self.max_depth,
-            maxBins=self.max_bins, impurity="variance", bootstrap=True,
+            maxBins=self.max_bins, impurity="variance", bootstrap=self.bootstrap,
             subsamplingRate=self.subsampling_rate,
             featureSubsetStrategy=self.feature_subset, seed=self.seed)
 
