@@ -156,6 +156,22 @@ def expense_outliers(spark: SparkSession, folder: str, z_limit: float = 3.0) ->
                       ((F.col("expenses") - F.col("group_mean")) / F.col("s")).alias("z"))
 
 
+def expense_outliers_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted landing file: valid lines, expense outliers and their share.
+
+    A file whose share stands out is a likely bad export.  The outliers come
+    from ``expense_outliers``; both counts are per-file aggregations with
+    partial aggregation, joined on the file (one row per file each side).
+    """
+    lines = valid_training(spark, folder).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_valid"))
+    flagged = expense_outliers(spark, folder).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_outliers"))
+    out = lines.join(flagged, "file_path", "left").select(
+        "file_path", "n_valid", F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers"))
+    return out.withColumn("outlier_share", F.col("n_outliers") / F.col("n_valid"))
+
+
 def unseen_category_handling(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring-time category values the training encoding has never seen."""
     spec = spec_of(spark, folder)
@@ -235,6 +251,18 @@ SELECT v.file_path, v.line_no, v.sex, v.smoker, v.expenses, g.m AS group_mean,
 FROM valid_train v JOIN g ON v.sex = g.sex AND v.smoker = g.smoker
 WHERE g.s > 0 AND v.expenses > g.m + 3 * g.s"""
 
+EXPENSE_OUTLIERS_BY_FILE_SQL = f"""WITH {valid_ctes()},
+g AS (SELECT sex, smoker, avg(expenses) AS m, stddev_pop(expenses) AS s
+      FROM valid_train GROUP BY ALL),
+flagged AS (SELECT v.file_path FROM valid_train v
+            JOIN g ON v.sex = g.sex AND v.smoker = g.smoker
+            WHERE g.s > 0 AND v.expenses > g.m + 3 * g.s),
+per_file AS (SELECT file_path, count(*) AS n_valid FROM valid_train GROUP BY 1),
+per_file_out AS (SELECT file_path, count(*) AS n_outliers FROM flagged GROUP BY 1)
+SELECT p.file_path, p.n_valid, coalesce(o.n_outliers, 0) AS n_outliers,
+  coalesce(o.n_outliers, 0) / p.n_valid AS outlier_share
+FROM per_file p LEFT JOIN per_file_out o ON p.file_path = o.file_path"""
+
 UNSEEN_CATEGORY_HANDLING_SQL = f"""WITH {valid_ctes()},
 known AS (SELECT DISTINCT 'sex' AS column_name, sex AS value FROM valid_train
           UNION SELECT DISTINCT 'smoker', smoker FROM valid_train),

@@ -32,6 +32,7 @@ CASES = [
     (reports.expense_by_region, reports.EXPENSE_BY_REGION_SQL),
     (reports.expense_summary_by_group, reports.EXPENSE_SUMMARY_BY_GROUP_SQL),
     (reports.expense_outliers, reports.EXPENSE_OUTLIERS_SQL),
+    (reports.expense_outliers_by_file, reports.EXPENSE_OUTLIERS_BY_FILE_SQL),
     (reports.unseen_category_handling, reports.UNSEEN_CATEGORY_HANDLING_SQL),
     (modelling.index_categories, modelling.INDEX_CATEGORIES_SQL),
     (modelling.fit_feature_encoding, modelling.FIT_FEATURE_ENCODING_SQL),
