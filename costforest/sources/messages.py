@@ -11,6 +11,7 @@ offset order, for a file stream.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,28 +49,30 @@ def replay_folder(messages: DataFrame, folder: str, chunks: int = 4,
     keep each chunk near ``rows_per_chunk`` messages, so one micro-batch of
     the replay stays bounded whatever the size of the table.
 
-    Each chunk holds a contiguous offset range of every partition and is
-    written by its own job, after the previous one, so all its files are
-    newer than those of earlier chunks.  The file stream source takes files
-    oldest first, so a micro-batch never holds a message of a partition
-    that precedes one already delivered.  Within a chunk, each topic
-    partition's messages go to one of ``files_per_chunk`` files, so a
-    micro-batch of several files is read by several tasks and still never
-    splits a partition's chunk.  Chunk bounds come from approximate
-    quantiles of the offsets.
+    One job assigns every message its chunk (a contiguous offset range of
+    every partition, from approximate offset quantiles) and writes the
+    table once, partitioned by chunk, next to ``folder``.  The chunks are
+    then appended to ``folder`` one after another, each job reading only
+    its own chunk's files, so all files of a chunk are newer than those of
+    earlier chunks.  The file stream source takes files oldest first, so a
+    micro-batch never holds a message of a partition that precedes one
+    already delivered.  Within a chunk, each topic partition's messages go
+    to one of ``files_per_chunk`` files, so a micro-batch of several files
+    is read by several tasks and never splits a partition's chunk.
     """
+    spark = messages.sparkSession
     total = messages.count()
     chunks = max(chunks, -(-total // rows_per_chunk))
     qs = [i / chunks for i in range(1, chunks)]
     bounds = messages.agg(F.percentile_approx("offset", qs, 10000).alias("b")).first()["b"] or []
-    edges = [None] + sorted(set(bounds)) + [None]
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        part = messages
-        if lo is not None:
-            part = part.filter(F.col("offset") > F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("offset") <= F.lit(hi))
+    splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_offset", outputCol="chunk").transform(
+        messages.withColumn("_offset", F.col("offset").cast("double")))
+    staged = folder.rstrip("/") + "_chunks"
+    (bucketed.withColumn("chunk", F.col("chunk").cast("int")).drop("_offset")
+        .write.mode("overwrite").partitionBy("chunk").parquet(staged))
+    for i in range(len(splits) - 1):
+        part = spark.read.parquet(staged).filter(F.col("chunk") == i).drop("chunk")
         part.repartition(files_per_chunk, "topic", "partition") \
             .write.mode("append").parquet(folder)
     return folder
