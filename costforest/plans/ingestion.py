@@ -21,23 +21,27 @@ from costforest.plans.sql_parts import (
     FIELD_SQL, SCORING_FIELDS, TRAINING_FIELDS, decisions_cte, first_bad_field, first_bad_raw,
     lines_ctes, sql_double, sql_int, t, utc_date as _sql_date, valid_ctes)
 from costforest.session import work_path
-from costforest.sources.landing import LANDING, SCORING, accepted_files, file_decisions
+from costforest.sources.landing import (
+    LANDING, SCORING, accepted_files, arrival_cutoffs, arrived_by, file_decisions)
 from costforest.sources.tables import table
 from costforest.sources.training_table import TrainingTable
 
 NAME_DATE = r"_([0-9]{8})_"
 
 
-def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_landing_files(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
     """Ingest accepted landing files into a cumulative table, each file once.
 
-    The job runs twice over the same table: the second run finds no new
-    file and adds nothing.  The result is the table read back.
+    Arrivals are replayed in ``parts`` runs by arrival time, each run seeing
+    the files that had arrived by then, and one more run that finds nothing
+    new.  The result is the table read back.
     """
     spec = spec_of(spark, folder)
     target = TrainingTable(spark, work_path(spark, "training_table"))
     files = table(spark, folder, "landing_files")
     rows = table(spark, folder, "expense_rows")
+    for cut in arrival_cutoffs(files, parts):
+        target.ingest(arrived_by(files, cut), rows, spec, LANDING)
     target.ingest(files, rows, spec, LANDING)
     target.ingest(files, rows, spec, LANDING)
     return target.read()

@@ -20,7 +20,8 @@ from costforest.plans.inputs import spec_of, valid_scoring, valid_training
 from costforest.plans.sql_parts import valid_ctes
 from costforest.plans.training import train_and_evaluate, trained_model
 from costforest.session import work_path
-from costforest.sources.landing import SCORING, accepted_files, accepted_lines
+from costforest.sources.landing import (
+    SCORING, accepted_files, accepted_lines, arrival_cutoffs, arrived_by)
 from costforest.sources.tables import table
 from costforest.sources.training_table import IncrementalTable
 from costforest.spec import ExpenseSpec
@@ -156,14 +157,6 @@ def score_new_arrivals(ledger: IncrementalTable, model, visible_files: DataFrame
     return ledger.run(accepted, build)
 
 
-def arrival_cutoffs(landing_files: DataFrame, parts: int = 3) -> list:
-    """Arrival times splitting the files into about ``parts`` equal runs."""
-    micros = F.unix_micros(F.col("modified_at"))
-    qs = [i / parts for i in range(1, parts)]
-    row = landing_files.agg(F.percentile_approx(micros, qs, 1000).alias("q")).first()
-    return list(row["q"] or [])
-
-
 def score_new_files(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
     """Score scoring files incrementally as they arrive, each file once.
 
@@ -176,8 +169,7 @@ def score_new_files(spark: SparkSession, folder: str, parts: int = 3) -> DataFra
     rows = table(spark, folder, "scoring_rows")
     ledger = IncrementalTable(spark, work_path(spark, "score_new_files"), SCORED_FILE_SCHEMA)
     for cut in arrival_cutoffs(files, parts):
-        ledger_files = files.filter(F.unix_micros("modified_at") <= F.lit(cut))
-        score_new_arrivals(ledger, model, ledger_files, rows, spec)
+        score_new_arrivals(ledger, model, arrived_by(files, cut), rows, spec)
     score_new_arrivals(ledger, model, files, rows, spec)
     score_new_arrivals(ledger, model, files, rows, spec)
     return ledger.read()

@@ -72,3 +72,17 @@ def accepted_lines(landing_files: DataFrame, rows: DataFrame, spec: ExpenseSpec,
     files = accepted_files(landing_files, spec, zone).select("file_path")
     return (rows.join(files, "file_path", "left_semi")
             .dropDuplicates(["file_path", "line_no"]))
+
+
+def arrival_cutoffs(landing_files: DataFrame, parts: int = 3) -> list:
+    """Arrival times (epoch microseconds) splitting the files into about ``parts`` runs."""
+    micros = F.unix_micros(F.col("modified_at"))
+    qs = [i / parts for i in range(1, parts)]
+    row = landing_files.agg(F.percentile_approx(micros, qs, 1000).alias("q")).first()
+    return list(row["q"] or [])
+
+
+def arrived_by(landing_files: DataFrame, cutoff_micros: int) -> DataFrame:
+    """The files that had arrived by a cutoff: what a run at that time sees."""
+    return landing_files.filter(F.unix_micros("modified_at") <= F.lit(cutoff_micros))
+
