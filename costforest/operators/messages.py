@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from costforest.functions.csv_text import csv_line, field_count, parse_line, utf8_text
 from costforest.functions.fields import cast_field, first_failure, parse_field, trimmed
-from costforest.functions.timefmt import epoch_millis
 from costforest.spec import ExpenseSpec
 
-MESSAGE_KEY = ("topic", "partition", "offset")
 MIN_FIELDS_NAME = "too_few_fields"
 
 
@@ -72,7 +70,7 @@ def parse_messages(messages: DataFrame, spec: ExpenseSpec) -> DataFrame:
 
 
 def valid_messages(messages: DataFrame, spec: ExpenseSpec, keep=None) -> DataFrame:
-    """Messages that pass the stream rule, typed, with epoch-millisecond time."""
+    """Messages that pass the stream rule, with typed fields."""
     c = classify_messages(messages, spec, keep)
     return c.filter(F.col("reason").isNull()).drop("reason", "payload")
 
@@ -97,7 +95,3 @@ def payload_text(df: DataFrame, spec: ExpenseSpec, keep=("file_path", "line_no")
     """``keep`` plus ``value``: the CSV text of the stream fields as written."""
     line = csv_line(*[F.col(n) if n in df.columns else F.lit(None) for n in spec.stream_fields])
     return df.select(*keep, line.alias("value"))
-
-
-def with_epoch_millis(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
-    return df.withColumn(ts_col, epoch_millis(ts_col))

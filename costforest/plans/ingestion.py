@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from costforest.functions.timefmt import utc_date
 from costforest.functions.fields import cast_field, normalised_text, parse_field
-from costforest.operators.validation import check_lines, line_status, rejected_lines, valid_lines
+from costforest.operators.validation import check_lines, line_status, rejected_lines
 from costforest.plans.inputs import scoring_lines, spec_of, training_lines, valid_training
 from costforest.plans.sql_parts import (
     FIELD_SQL, SCORING_FIELDS, TRAINING_FIELDS, decisions_cte, first_bad_field, first_bad_raw,
@@ -315,9 +315,6 @@ def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
     return drop_unwanted(table(spark, folder, "expense_rows"), spec.unwanted)
 
 
-def valid_scoring_typed(spark: SparkSession, folder: str) -> DataFrame:
-    spec = spec_of(spark, folder)
-    return valid_lines(scoring_lines(spark, folder, spec), spec, fields=spec.feature_fields)
 
 
 # Reference SQL (DuckDB, tables as views) stating what the jobs above return.

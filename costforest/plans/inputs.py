@@ -17,10 +17,6 @@ from costforest.sources.landing import LANDING, SCORING, accepted_lines
 from costforest.sources.tables import expense_spec, table
 from costforest.spec import ExpenseSpec
 
-TRAINING_TEXT = ("file_path", "line_no", "age", "sex", "bmi", "children",
-                 "smoker", "region", "expenses")
-
-
 _SPECS: dict = {}
 
 
