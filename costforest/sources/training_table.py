@@ -10,7 +10,7 @@ A run is committed once its ``files`` part exists.  Readers take only the
 rows of committed runs, so a run stopped after writing rows but before its
 file list leaves nothing visible; the next run sees those files as new and
 takes them under a fresh run id.  Nothing is deleted or rewritten, and a
-run with no new file adds nothing to the table.
+run with no new file writes nothing.
 """
 
 from __future__ import annotations
@@ -61,6 +61,8 @@ class IncrementalTable:
         """
         new_files = candidates.select("file_path").distinct().join(
             self.committed_files(), "file_path", "left_anti")
+        if new_files.isEmpty():
+            return 0
         run_id = uuid.uuid4().hex
         stage_path = f"{self.path}/staging/{run_id}"
         new_files.write.mode("overwrite").parquet(stage_path)
