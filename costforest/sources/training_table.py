@@ -18,7 +18,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from costforest.sources.landing import LANDING, accepted_files
 from costforest.sources.tables import read_if_present
@@ -65,9 +66,12 @@ class IncrementalTable:
             return 0
         run_id = uuid.uuid4().hex
         stage_path = f"{self.path}/staging/{run_id}"
-        new_files.write.mode("overwrite").parquet(stage_path)
+        # The file count is observed on the staging write, not counted again.
+        observed = Observation("staged_files")
+        new_files.observe(observed, F.count(F.lit(1)).alias("n")) \
+            .write.mode("overwrite").parquet(stage_path)
+        n_files = int(observed.get["n"])
         staged = self.spark.read.parquet(stage_path)
-        n_files = staged.count()
         if n_files == 0:
             return 0
         build(staged).write.mode("overwrite").parquet(f"{self.path}/data/run_id={run_id}")
