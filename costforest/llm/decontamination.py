@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costforest.llm.batches import map_texts
+from costforest.llm.spans import merge_spans
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 10
@@ -159,17 +160,6 @@ def find_benchmark_passages(rows: DataFrame, benchmark: DataFrame, key: str = "d
     return found.select(F.col("key").alias(key), "n_words", "spans", F.array_sort("items").alias("items"))
 
 
-def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Sorted, disjoint, non-touching runs that cover the same places."""
-    out: list[tuple[int, int]] = []
-    for a, b in sorted(spans):
-        if out and a <= out[-1][1]:
-            out[-1] = out[-1][0], max(b, out[-1][1])
-        else:
-            out.append((a, b))
-    return out
-
-
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which items."""
     found = find_benchmark_passages(spark.read.parquet(os.path.join(folder, "documents.parquet")),
