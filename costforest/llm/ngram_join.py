@@ -33,6 +33,8 @@ TOKENS = 4
 #: Size bands are this factor wide; a set near the upper edge also joins the next band.
 BAND = 4
 PERCENT = 75
+#: Sets on each side of one comparison task.
+TILE = 512
 #: Bytes kept of a shingle's hash where sets are compared.
 DIGEST = 6
 FACTORS = np.random.default_rng(21).integers(0, 1 << 63, BLOCKS * TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -118,18 +120,19 @@ def _sets_of(rows: DataFrame, text: str, nodes: DataFrame) -> DataFrame:
     return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
+def _unpack(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // DIGEST, 8), np.uint8)
+    out[:, 8 - DIGEST:] = np.frombuffer(packed, np.uint8).reshape(-1, DIGEST)
+    return out.view(np.uint64).ravel()
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``-``b`` whose sets are similar enough."""
-    def unpack(packed: bytes) -> np.ndarray:
-        out = np.zeros((len(packed) // DIGEST, 8), np.uint8)
-        out[:, 8 - DIGEST:] = np.frombuffer(packed, np.uint8).reshape(-1, DIGEST)
-        return out.view(np.uint64).ravel()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = unpack(left.as_py()), unpack(right.as_py())
+                x, y = _unpack(left.as_py()), _unpack(right.as_py())
                 common = len(np.intersect1d(x, y, assume_unique=True)) if min(len(x), len(y)) * 100 >= percent * max(len(x), len(y)) else 0
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -139,32 +142,84 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(run, "a long, b long")
 
 
+def tile_links(queries: list[tuple], others: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """Similar pairs of a query and another set, each given as node, component and packed set; none within a component."""
+    if not queries or not others:
+        return []
+    sets = [_unpack(packed) for _, _, packed in queries]
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    held = np.concatenate(sets)
+    order = np.argsort(held)
+    held, owner = held[order], owner[order]
+    parts = np.array([part for _, part, _ in queries])
+    found = []
+    for node, part, packed in others:
+        x = _unpack(packed)
+        first, last = np.searchsorted(held, x), np.searchsorted(held, x, side="right")
+        many = last - first
+        hits = np.repeat(first - (np.cumsum(many) - many), many) + np.arange(many.sum())
+        common = np.bincount(owner[hits], minlength=len(sets))
+        for i in np.flatnonzero((100 * common >= percent * (sizes + len(x) - common)) & (parts != part)):
+            found.append((queries[i][0], node))
+    return found
+
+
+def _compare_tiles(rows: DataFrame, percent: int) -> DataFrame:
+    """Links between the queries and the other sets of every tile (``center``, ``i``, ``j``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, held = None, ([], [])
+
+        def close() -> pa.RecordBatch:
+            found = tile_links(*held, percent)
+            held[0].clear(), held[1].clear()
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            for *name, query, node, part, digests in zip(*[c.to_pylist() for c in batch.columns]):
+                if name != tile:
+                    yield close()
+                    tile = name
+                held[0 if query else 1].append((node, part, digests))
+        yield close()
+
+    tiles = rows.repartition("center", "i", "j").sortWithinPartitions("center", "i", "j")
+    return tiles.select("center", "i", "j", "query", "node", "part", "digests").mapInArrow(run, "a long, b long")
+
+
 def similar_text_links(rows: DataFrame, sketches: DataFrame, text: str, percent: int = PERCENT) -> DataFrame:
     """Links ``a``-``b`` between different sets that join all similar ones into the right components.
 
     Sets with an equal block form a group.  First every member is compared with
-    the group's smallest; then only members still in different components are
-    compared with each other, so a group of copies costs a row a member, not a
-    row a pair.
+    the group's most central one, which shares the most blocks with others: of
+    many edited copies, that is the one nearest to the original.  Then all
+    groups of one center are taken together, and members outside the center's
+    component are compared with all members, in tiles of about ``TILE`` by
+    ``TILE`` sets.  So no pair becomes a row unless it is a link.
     """
     blocks = (sketches.filter("node is not null").dropDuplicates(["node"])
               .select("node", F.explode("blocks").alias("block")))
-    shared = blocks.groupBy("block").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    members = materialize(blocks.join(shared.select("block", "least"), "block"), "members")
-    first = materialize(members.filter("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    sets = _sets_of(rows, text, members.select("node").distinct())
-    links = materialize(_verify(first, sets, percent), "links")
+    shared = blocks.groupBy("block").agg(F.count("*").alias("n")).filter("n > 1")
+    members = materialize(blocks.join(shared, "block"), "members")
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    centers = members.join(weights, "node").groupBy("block").agg(F.max_by("node", "weight").alias("center"))
+    placed = materialize(members.join(centers, "block").select("center", "node").distinct(), "regions")
+    sets = materialize(_sets_of(rows, text, placed.select("node").distinct()), "sets")
+    first = placed.filter("node != center").select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"))
+    links = materialize(_verify(first.distinct(), sets, percent), "links")
     found = connected_components(links)
-    placed = members.join(found, "node", "left").select("block", "node", F.coalesce("component", "node").alias("part"))
-    mixed = placed.groupBy("block").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("block")
-    open_ = placed.join(mixed, "block", "left_semi")
-    left, right = open_.withColumnsRenamed({"node": "a", "part": "p"}), open_.withColumnsRenamed({"node": "b", "part": "q"})
-    # Both orders of a pair are the same comparison; those with the smallest member are done.
-    rest = left.join(right, "block").filter("p < q").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = materialize(rest.join(first, ["a", "b"], "left_anti"), "pairs")
-    if rest.isEmpty():
-        return links
-    return links.union(_verify(rest, sets, percent))
+    placed = placed.join(found, "node", "left").select("center", "node", F.coalesce("component", "node").alias("part"))
+    homes = placed.filter("node = center").select("center", F.col("part").alias("home"))
+    placed = placed.join(homes, "center").withColumn("query", F.col("part") != F.col("home"))
+    tiles = (placed.groupBy("center").agg(F.ceil(F.count_if("query") / TILE).alias("rows"), F.ceil(F.count("*") / TILE).alias("columns"),
+                                          F.count("*").alias("n")).filter("rows > 0 and n > 2"))
+    open_ = placed.join(tiles, "center").join(sets, "node")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["center", "node", "part", "digests"]
+    queries = open_.filter("query").select(*columns, "query", own("rows").alias("i"), every("columns").alias("j"))
+    others = open_.select(*columns, F.lit(False).alias("query"), every("rows").alias("i"), own("columns").alias("j"))
+    return links.union(_compare_tiles(queries.unionByName(others), percent))
 
 
 def group_similar_texts(rows: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:

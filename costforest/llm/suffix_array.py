@@ -23,7 +23,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """
     n = len(data)
     keys = eight_bytes(data)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     heads = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
     places = np.arange(n)
     rank = np.full(n + 1, -1, np.int64)
@@ -36,7 +36,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
             break
         members = order[slots]
         group, following = rank[members], rank[np.minimum(members + prefix, n)]
-        by = np.argsort(group * (n + 1) + following + 1, kind="stable")
+        by = np.argsort(group * (n + 1) + following + 1)
         members, group, following = members[by], group[by], following[by]
         heads = np.concatenate([[True], (group[1:] != group[:-1]) | (following[1:] != following[:-1])])
         order[slots] = members
