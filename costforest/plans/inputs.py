@@ -14,20 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costforest.operators.validation import valid_lines
 from costforest.sources.landing import LANDING, SCORING, accepted_lines
-from costforest.sources.tables import expense_spec, table
+from costforest.sources.tables import expense_spec, source_state, table
 from costforest.spec import ExpenseSpec
 
 _SPECS: dict = {}
 
 
 def spec_of(spark: SparkSession, folder: str) -> ExpenseSpec:
-    """The folder's column spec, read once per session (a fixed-size table)."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    """The folder's column spec (a fixed-size table), read again when it has changed."""
+    key = (spark.sparkContext.applicationId, source_state(spark, folder, "column_spec"))
     if key not in _SPECS:
         _SPECS[key] = expense_spec(spark, folder)
     return _SPECS[key]
 
 
+def training_state(spark: SparkSession, folder: str) -> tuple:
+    """State of all tables that a model of the folder is trained on."""
+    return (spark.sparkContext.applicationId, folder.rstrip("/"),
+            source_state(spark, folder, "column_spec", "landing_files", "expense_rows"))
+
+
 def training_lines(spark: SparkSession, folder: str, spec: ExpenseSpec | None = None) -> DataFrame:
     spec = spec or spec_of(spark, folder)
     return accepted_lines(table(spark, folder, "landing_files"),

@@ -23,7 +23,7 @@ from costforest.operators.forest import (
     tree_summary)
 from costforest.operators.metrics import regression_metrics
 from costforest.operators.splits import SPLIT, fold_of, keyed_split, random_split
-from costforest.plans.inputs import spec_of, training_lines, valid_training
+from costforest.plans.inputs import spec_of, training_lines, training_state, valid_training
 from costforest.plans.sql_parts import lines_ctes, md5_hash, valid_ctes
 from costforest.session import materialize, work_path
 
@@ -93,10 +93,10 @@ _FORESTS: dict = {}
 def keyed_forest(spark: SparkSession, folder: str, seed: int = 0):
     """(model, path): encoding fitted on all valid lines, forest on the keyed train side.
 
-    The model is saved below the checkpoint folder and remembered for the
-    session, so the reports on it share one fit.
+    The model is saved below the checkpoint folder and remembered until the
+    training tables change, so the reports on it share one fit.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), seed)
+    key = (training_state(spark, folder), seed)
     if key not in _FORESTS:
         spec = spec_of(spark, folder)
         valid = valid_training(spark, folder, spec)

@@ -25,7 +25,8 @@ QUANTILE_ACCURACY = 10000
 def smoker_uplift_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Mean expenses of smokers and non-smokers per ten-year age band."""
     v = valid_training(spark, folder)
-    band = (F.floor(F.col("age") / 10) * 10).cast("int")
+    # Lines whose band or bin is no INT are counted under null.
+    band = (F.floor(F.col("age") / 10) * 10).try_cast("int")
     smoker = F.col("smoker") == "yes"
     out = v.groupBy(band.alias("age_band")).agg(
         F.count(F.when(smoker, 1)).alias("n_smoker"),
@@ -51,7 +52,7 @@ def top_expense_records(spark: SparkSession, folder: str, k: int = 100) -> DataF
 def bmi_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per one-unit bmi bin and smoker."""
     v = valid_training(spark, folder)
-    return (v.groupBy(F.floor("bmi").cast("int").alias("bin_start"), "smoker")
+    return (v.groupBy(F.floor("bmi").try_cast("int").alias("bin_start"), "smoker")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -61,7 +62,9 @@ def _bins(df: DataFrame) -> DataFrame:
         F.struct(F.lit("age").alias("feature"),
                  (F.floor(F.col("age") / 10) * 10).cast("string").alias("bin")),
         F.struct(F.lit("bmi").alias("feature"),
-                 (F.floor(F.col("bmi") / 5) * 5).cast("bigint").cast("string").alias("bin")),
+                 # Beyond BIGINT a double is its own bin.
+                 F.when(F.abs("bmi") < 1e18, (F.floor(F.col("bmi") / 5) * 5).cast("bigint").cast("string"))
+                 .otherwise(F.col("bmi").cast("string")).alias("bin")),
         F.struct(F.lit("children").alias("feature"), F.col("children").cast("string").alias("bin")),
         F.struct(F.lit("sex").alias("feature"), F.col("sex").alias("bin")),
         F.struct(F.lit("smoker").alias("feature"), F.col("smoker").alias("bin")),

@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 
 from costforest.functions.csv_text import utf8_text
 from costforest.functions.timefmt import utc_hour_start
-from costforest.operators.features import FEATURES, fit_encoding
+from costforest.operators.features import FEATURES
 from costforest.operators.forest import PREDICTION, forest_of, load_model, save_model
 from costforest.operators.messages import classify_messages
-from costforest.plans.inputs import spec_of, valid_training
+from costforest.plans.inputs import spec_of, training_state, valid_training
 from costforest.plans.messaging import MESSAGE_FIELDS_CTE, scoring_payloads, topic_lines
+from costforest.plans.modelling import keyed_forest
 from costforest.plans.sql_parts import field_sql
 from costforest.plans.scoring import batch_predict
 from costforest.plans.training import trained_model
 from costforest.session import work_path
 from costforest.sources.messages import folder_stream, publish, replay_folder
-from costforest.sources.tables import table
+from costforest.sources.tables import source_state, table
 from costforest.streaming.scoring import (
     BATCH_LOG, DEAD_LETTER, DOCUMENTS, SCORED, SNAPSHOT, DOCUMENT_FIELDS, ScoringWriter,
     read_output, run_available, run_then_stop)
@@ -46,11 +47,12 @@ _RUNS: dict = {}
 
 
 def _key(spark: SparkSession, folder: str):
-    return (spark.sparkContext.applicationId, folder.rstrip("/"))
+    return (spark.sparkContext.applicationId, folder.rstrip("/"),
+            source_state(spark, folder, "expense_messages"))
 
 
 def message_replay(spark: SparkSession, folder: str, chunks: int = REPLAY_CHUNKS) -> str:
-    """The folder's message table staged once per session as a file topic."""
+    """The folder's message table staged as a file topic, once for each state of the table."""
     key = _key(spark, folder) + (chunks,)
     if key not in _REPLAYS:
         _REPLAYS[key] = replay_folder(table(spark, folder, "expense_messages"),
@@ -65,8 +67,8 @@ def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_run(spark: SparkSession, folder: str) -> str:
-    """Output root of one complete scoring run over the topic (once per session)."""
-    key = _key(spark, folder)
+    """Output root of one complete scoring run over the topic, for the current tables."""
+    key = _key(spark, folder) + training_state(spark, folder)
     if key not in _RUNS:
         spec = spec_of(spark, folder)
         _, model_path, _ = trained_model(spark, folder)
@@ -214,12 +216,15 @@ def micro_batch_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transformer_chain(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved encoding and forest applied in order to the message stream."""
+    """The saved encoding and forest applied in order to the message stream.
+
+    Both come from one fit: a forest only understands the encoding that it was
+    trained on.
+    """
     spec = spec_of(spark, folder)
-    model, _, _ = trained_model(spark, folder)
+    model, _ = keyed_forest(spark, folder)
     base = work_path(spark, "transformer_chain")
-    encoding_path = save_model(fit_encoding(valid_training(spark, folder, spec), spec),
-                               f"{base}/encoding")
+    encoding_path = save_model(PipelineModel(stages=model.stages[:-1]), f"{base}/encoding")
     forest_path = save_model(forest_of(model), f"{base}/forest")
     chain = [PipelineModel.load(encoding_path), RandomForestRegressionModel.load(forest_path)]
     stream = topic_stream(spark, folder)

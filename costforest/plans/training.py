@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from costforest.operators.forest import ForestSettings, fit_model, save_model
 from costforest.operators.metrics import regression_metrics
 from costforest.operators.splits import SPLIT, random_split
-from costforest.plans.inputs import spec_of, valid_training
+from costforest.plans.inputs import spec_of, training_state, valid_training
 from costforest.session import materialize, work_path
 from costforest.spec import ExpenseSpec
 
@@ -54,10 +54,10 @@ _MODELS: dict = {}
 def trained_model(spark: SparkSession, folder: str, seed: int = 0):
     """(model, model_path, metrics_path) of ``train_evaluate`` on a folder.
 
-    The fitted model is remembered per session and folder, so jobs that
-    score with "the model of train_evaluate" reuse one fit.
+    The fitted model is remembered until the training tables change, so jobs
+    that score with "the model of train_evaluate" reuse one fit.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), seed)
+    key = (training_state(spark, folder), seed)
     if key not in _MODELS:
         spec = spec_of(spark, folder)
         base = work_path(spark, "train_evaluate")

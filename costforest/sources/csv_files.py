@@ -26,6 +26,8 @@ from costforest.functions.csv_text import READ_OPTIONS
 from costforest.sources.landing import LANDING
 from costforest.spec import ExpenseSpec
 
+#: Fields parsed of a line.  Accepted headers have fewer; of the lines of wider,
+#: rejected files, later fields read as null.
 MAX_FIELDS = 12
 
 
@@ -125,6 +127,6 @@ def zone_tables(text: DataFrame, spec: ExpenseSpec, zone: str = LANDING):
     fields = F.array(*[F.col(f"_f.f{i}") for i in range(MAX_FIELDS)])
     rows = parsed.select(
         "file_path", "line_no",
-        *[F.when(F.col(p) > 0, F.element_at(fields, F.col(p))).alias(c)
+        *[F.when(F.col(p) > 0, F.get(fields, F.col(p) - 1)).alias(c)
           for c, p in zip(wanted, pos_cols)])
     return files, rows

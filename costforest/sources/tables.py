@@ -27,6 +27,21 @@ def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet",
         raise
 
 
+def source_state(spark: SparkSession, folder: str, *names: str) -> tuple:
+    """Paths, sizes and modification times of the files behind some tables.
+
+    Results that a session keeps are tied to this state, so that they are
+    built anew once a table has changed.  A missing table has no files.
+    """
+    state = []
+    for name in names:
+        files = read_if_present(spark, f"{folder.rstrip('/')}/{name}.parquet", "binaryFile")
+        if files is not None:
+            # Only the file listing is read, not the contents.
+            state += sorted(map(tuple, files.select("path", "length", "modificationTime").collect()))
+    return tuple(state)
+
+
 def expense_spec(spark: SparkSession, folder: str) -> ExpenseSpec:
     """The spec from the folder's ``column_spec`` table, else the default."""
     try:

@@ -3,12 +3,14 @@
 Layout below a table folder:
 
 * ``data/run_id=<id>/``: the rows one run added;
-* ``files/run_id=<id>/``: the files that run took, written last;
+* ``files/run_id=<id>/``: the files that run took;
+* ``commits/run_id=<id>/``: one row in one file, written last;
 * ``staging/<id>/``: the file list a run fixed before writing.
 
-A run is committed once its ``files`` part exists.  Readers take only the
-rows of committed runs, so a run stopped after writing rows but before its
-file list leaves nothing visible; the next run sees those files as new and
+A run is committed once its ``commits`` row exists.  That is a single file, so
+it appears at once or not at all, however many files the list takes.  Readers
+take only what committed runs wrote, so a run stopped anywhere before that
+leaves nothing visible; the next run sees those files as new and
 takes them under a fresh run id.  Nothing is deleted or rewritten, and a
 run with no new file writes nothing.
 """
@@ -39,17 +41,21 @@ class IncrementalTable:
 
     def committed_files(self) -> DataFrame:
         files = read_if_present(self.spark, f"{self.path}/files")
-        if files is None:
+        runs = self._committed_runs()
+        if files is None or runs is None:
             return self.spark.createDataFrame([], "file_path STRING, run_id STRING")
-        return files.select("file_path", "run_id")
+        return files.join(runs, "run_id", "left_semi").select("file_path", "run_id")
+
+    def _committed_runs(self) -> DataFrame | None:
+        runs = read_if_present(self.spark, f"{self.path}/commits")
+        return None if runs is None else runs.select("run_id")
 
     def read(self) -> DataFrame:
         """Rows of committed runs."""
-        files = read_if_present(self.spark, f"{self.path}/files")
+        runs = self._committed_runs()
         data = read_if_present(self.spark, f"{self.path}/data")
-        if files is None or data is None:
+        if runs is None or data is None:
             return self.spark.createDataFrame([], self.empty_schema)
-        runs = files.select("run_id").distinct()
         cols = [c for c in data.columns if c != "run_id"]
         return data.join(runs, "run_id", "left_semi").select(*cols)
 
@@ -76,6 +82,8 @@ class IncrementalTable:
             return 0
         build(staged).write.mode("overwrite").parquet(f"{self.path}/data/run_id={run_id}")
         staged.write.mode("overwrite").parquet(f"{self.path}/files/run_id={run_id}")
+        self.spark.range(1).select(F.lit(n_files).alias("n_files")).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/commits/run_id={run_id}")
         return n_files
 
 
