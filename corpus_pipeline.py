@@ -27,17 +27,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents with new texts, and ``n_chars`` counted anew; those left empty go."""
-    changed = texts.select("doc_id", F.col("text").alias("new_text"))
-    joined = docs.join(changed, "doc_id", "left").withColumn("text", F.coalesce("new_text", "text")).drop("new_text")
-    return (joined.filter(F.length(F.trim("text")) > 0)
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
-
-
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without byte strings that stand more than once in the corpus."""
-    return _with_text(docs, suffix_dedup.remove_repeated_strings(docs).filter("n_removed > 0"))
+    """Documents without byte strings that stand more than once in the corpus; those of which nothing is left go."""
+    changed = suffix_dedup.remove_repeated_strings(docs).filter("n_removed > 0").select("doc_id", F.col("text").alias("new_text"))
+    joined = docs.join(changed, "doc_id", "left")
+    is_changed = F.col("new_text").isNotNull()
+    n_chars = F.when(is_changed, F.char_length("new_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return (joined.filter(~is_changed | (F.trim("new_text") != ""))
+            .withColumns({"text": F.coalesce("new_text", "text"), "n_chars": n_chars}).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
