@@ -31,7 +31,7 @@ from costforest.llm.spans import merge_spans
 from costforest.llm.suffix_array import repeated_windows
 
 WIDTH = 200
-GRAM = 16
+GRAM = 64
 #: Bytes of stretches in one suffix array.
 SHARD_BYTES = 1 << 20
 #: Positions are kept in the low bits beside the hash; longer texts are worked through in parts.
@@ -147,6 +147,7 @@ class Shard:
     def __init__(self):
         self.spans: list[tuple[int, int, int]] = []
         self.size = 0
+        self.ready_size = 0
         self.anchor: int | None = None
         self.group: dict[bytes, list[tuple[int, int, int]]] = {}
         self.ready: list[tuple[bytes, tuple[int, int, int]]] = []
@@ -174,10 +175,11 @@ class Shard:
             self.cut_anchor()
         elif len(self.group) > 1:
             self.ready += self._places()
+            self.ready_size += sum(map(len, self.group))
         self.group, self.earlier = {}, []
-        if sum(len(b) for b, _ in self.ready) > SHARD_BYTES:
+        if self.ready_size > SHARD_BYTES:
             self.search()
-        self.size = sum(len(b) for b, _ in self.ready)
+        self.size = self.ready_size
 
     def _mark(self, place: tuple[int, int, int] | None, windows: np.ndarray) -> None:
         if place:
@@ -187,7 +189,7 @@ class Shard:
         if self.ready:
             for (_, place), windows in zip(self.ready, repeated_windows([b for b, _ in self.ready], WIDTH)):
                 self._mark(place, windows)
-        self.ready, self.size = [], 0
+        self.ready, self.ready_size, self.size = [], 0, 0
 
     def cut_anchor(self) -> None:
         """Search what is on hand, and look its windows up in the anchor's earlier shards."""
