@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field, inner quotes doubled: the unrolled form of
-# "(?:[^"]|"")*" that needs no backtracking per character.
-QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
+# A quoted field and what stands before it, inner quotes doubled: the unrolled
+# form of "(?:[^"]|"")*" that needs no backtracking per character.  A quote
+# inside an unquoted field is an ordinary character.
+QUOTED_FIELD = r'(^|,)"[^"]*(?:""[^"]*)*"'
 NEEDS_QUOTES = r'[,"\r\n]'
 
 READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
@@ -37,7 +38,7 @@ def csv_line(*cols) -> Column:
 
 def field_count(c) -> Column:
     """Number of CSV fields in a line; an empty line has one field."""
-    bare = F.regexp_replace(_col(c), QUOTED_FIELD, "")
+    bare = F.regexp_replace(_col(c), QUOTED_FIELD, "$1")
     return F.size(F.split(bare, ",", -1))
 
 

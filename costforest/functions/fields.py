@@ -68,11 +68,6 @@ def parse_double(c) -> Column:
     return double_of_trimmed(trimmed(c))
 
 
-def parse_category(c, allowed) -> Column:
-    """Lower-cased, trimmed text when it is an allowed value, else null."""
-    return category_of_trimmed(trimmed(c), allowed)
-
-
 def normalised_text(c) -> Column:
     """Trimmed, lower-cased text; empty becomes null (one null group)."""
     v = F.lower(trimmed(c))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costforest.operators.validation import valid_lines
-from costforest.sources.landing import LANDING, SCORING, accepted_lines
+from costforest.sources.landing import LANDING, SCORING, accepted_lines, delivered_lines
 from costforest.sources.tables import expense_spec, source_state, table
 from costforest.spec import ExpenseSpec
 
@@ -43,7 +43,7 @@ def training_lines(spark: SparkSession, folder: str, spec: ExpenseSpec | None =
 def valid_training(spark: SparkSession, folder: str, spec: ExpenseSpec | None = None,
                    keep=("file_path", "line_no")) -> DataFrame:
     spec = spec or spec_of(spark, folder)
-    return valid_lines(training_lines(spark, folder, spec), spec, keep=keep)
+    return _distinct_valid(spark, folder, "expense_rows", LANDING, spec, spec.checked_fields, keep)
 
 
 def scoring_lines(spark: SparkSession, folder: str, spec: ExpenseSpec | None = None) -> DataFrame:
@@ -55,5 +55,12 @@ def scoring_lines(spark: SparkSession, folder: str, spec: ExpenseSpec | None = N
 def valid_scoring(spark: SparkSession, folder: str, spec: ExpenseSpec | None = None,
                   keep=("file_path", "line_no")) -> DataFrame:
     spec = spec or spec_of(spark, folder)
-    return valid_lines(scoring_lines(spark, folder, spec), spec,
-                       fields=spec.feature_fields, keep=keep)
+    return _distinct_valid(spark, folder, "scoring_rows", SCORING, spec, spec.feature_fields, keep)
+
+
+def _distinct_valid(spark: SparkSession, folder: str, rows: str, zone: str, spec: ExpenseSpec,
+                    fields, keep) -> DataFrame:
+    """Copies of a line are equal, so they are dropped once invalid lines are gone and fields typed."""
+    lines = delivered_lines(table(spark, folder, "landing_files"), table(spark, folder, rows),
+                            spec, zone)
+    return valid_lines(lines, spec, fields, keep).distinct()

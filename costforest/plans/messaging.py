@@ -260,7 +260,7 @@ MESSAGE_FIELDS_CTE = f"""decoded AS (
   SELECT *, TRY(decode(value)) AS txt FROM expense_messages),
 split AS (
   SELECT *,
-    len(string_split(regexp_replace(txt, '"[^"]*(""[^"]*)*"', '', 'g'), ',')) AS n_fields,
+    len(string_split(regexp_replace(txt, '(^|,)"[^"]*(""[^"]*)*"', '\\1', 'g'), ',')) AS n_fields,
     {csv_fields('txt')} AS f
   FROM decoded),
 fields AS (

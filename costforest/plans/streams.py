@@ -1,9 +1,8 @@
 """Structured Streaming jobs over the expense topic.
 
-The topic is replayed from the ``expense_messages`` table as a folder of
-Parquet files in offset order (production reads Kafka with the same
-columns) and consumed with ``maxFilesPerTrigger``, so each job runs over
-several micro-batches.  Every job writes per batch id, overwriting, so a
+The ``expense_messages`` table is read as a stream of Parquet files (production
+reads Kafka with the same columns).  Jobs that need messages in order, or
+several micro-batches, let the table arrive in portions.  Every job writes per batch id, overwriting, so a
 replayed batch adds nothing, and keeps its progress in a checkpoint.  The
 "final result over the stream" of a job is its output folder read back.
 
@@ -23,6 +22,8 @@ from costforest.functions.timefmt import utc_hour_start
 from costforest.operators.features import FEATURES
 from costforest.operators.forest import PREDICTION, forest_of, load_model, save_model
 from costforest.operators.messages import classify_messages
+from costforest.operators.sequence import previous_row, running_max_before
+from costforest.operators.splits import SPLIT, keyed_split
 from costforest.plans.inputs import spec_of, training_state, valid_training
 from costforest.plans.messaging import MESSAGE_FIELDS_CTE, scoring_payloads, topic_lines
 from costforest.plans.modelling import keyed_forest
@@ -30,45 +31,30 @@ from costforest.plans.sql_parts import field_sql
 from costforest.plans.scoring import batch_predict
 from costforest.plans.training import trained_model
 from costforest.session import work_path
-from costforest.sources.messages import folder_stream, publish, replay_folder
-from costforest.sources.tables import source_state, table
+from costforest.sources.messages import folder_stream, portions_in_order, publish
+from costforest.sources.tables import read_if_present, source_state, table
 from costforest.streaming.scoring import (
-    BATCH_LOG, DEAD_LETTER, DOCUMENTS, SCORED, SNAPSHOT, DOCUMENT_FIELDS, ScoringWriter,
-    read_output, run_available, run_then_stop)
-from costforest.streaming.sequence_state import sequence_flags
+    DEAD_LETTER, DOCUMENTS, SCORED, SNAPSHOT, DOCUMENT_FIELDS, ScoringWriter,
+    read_output, run_available, run_interrupted)
 from costforest.streaming.sinks import BatchFolders
 
 RETRY_WINDOW_MS = 15 * 60 * 1000
-REPLAY_CHUNKS = 4
-REPLAY_FILES = 8
+#: Bounds a micro-batch over a large table, and with it what scoring holds in storage.
+BATCH_BYTES = 256 << 30
 
-_REPLAYS: dict = {}
 _RUNS: dict = {}
 
 
-def _key(spark: SparkSession, folder: str):
-    return (spark.sparkContext.applicationId, folder.rstrip("/"),
-            source_state(spark, folder, "expense_messages"))
-
-
-def message_replay(spark: SparkSession, folder: str, chunks: int = REPLAY_CHUNKS) -> str:
-    """The folder's message table staged as a file topic, once for each state of the table."""
-    key = _key(spark, folder) + (chunks,)
-    if key not in _REPLAYS:
-        _REPLAYS[key] = replay_folder(table(spark, folder, "expense_messages"),
-                                      work_path(spark, "topic_replay"), chunks,
-                                      files_per_chunk=REPLAY_FILES)
-    return _REPLAYS[key]
-
-
 def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The replayed topic as a stream, about one chunk per micro-batch."""
-    return folder_stream(spark, message_replay(spark, folder), max_files_per_trigger=REPLAY_FILES)
+    """The message table as a stream, in the order of its files."""
+    # A pattern, as the file source takes a single file only that way.
+    return folder_stream(spark, f"{folder.rstrip('/')}/expense_messages.parquet*",
+                         maxBytesPerTrigger=BATCH_BYTES)
 
 
 def scoring_run(spark: SparkSession, folder: str) -> str:
     """Output root of one complete scoring run over the topic, for the current tables."""
-    key = _key(spark, folder) + training_state(spark, folder)
+    key = source_state(spark, folder, "expense_messages") + training_state(spark, folder)
     if key not in _RUNS:
         spec = spec_of(spark, folder)
         _, model_path, _ = trained_model(spark, folder)
@@ -93,27 +79,36 @@ def stream_predict(spark: SparkSession, folder: str) -> DataFrame:
         "timestamp", PREDICTION)
 
 
-def stream_document_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON documents the scoring stream wrote, one per valid message."""
-    out = scoring_run(spark, folder)
+def stored_documents(spark: SparkSession, out: str) -> DataFrame:
+    """The documents that a scoring stream wrote below ``out``, keyed by partition and offset."""
     fields = ", ".join(["_id STRING", "age INT", "sex STRING", "bmi DOUBLE", "children INT",
                         "smoker STRING", "timestamp BIGINT", "prediction DOUBLE"])
-    docs = BatchFolders(out).read(spark, DOCUMENTS, fmt="text").select(
+    docs = BatchFolders(out).read(spark, DOCUMENTS, "value STRING", fmt="text").select(
         F.from_json("value", fields).alias("d"))
     ident = F.split(F.col("d._id"), ":")
-    return docs.select(
-        ident[1].cast("int").alias("partition"), ident[2].cast("bigint").alias("offset"),
-        F.to_json(F.struct(*[F.col(f"d.{f}").alias(f) for f in DOCUMENT_FIELDS]),
-                  {"ignoreNullFields": "false"}).alias("document"))
+    return docs.select(ident[1].cast("int").alias("partition"),
+                       ident[2].cast("bigint").alias("offset"),
+                       *[F.col(f"d.{f}").alias(f) for f in DOCUMENT_FIELDS])
+
+
+def stream_document_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON documents the scoring stream wrote, one per valid message."""
+    return stored_documents(spark, scoring_run(spark, folder)).select(
+        "partition", "offset",
+        F.to_json(F.struct(*DOCUMENT_FIELDS), {"ignoreNullFields": "false"}).alias("document"))
 
 
 def latest_batch_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV snapshot of the latest non-empty scored micro-batch."""
-    out = scoring_run(spark, folder)
+    return stored_snapshot(spark, scoring_run(spark, folder))
+
+
+def stored_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The snapshot below ``out``; no rows while there has been no valid message."""
     schema = ("age INT, sex STRING, bmi DOUBLE, children INT, smoker STRING, "
               "timestamp BIGINT, prediction DOUBLE")
-    return spark.read.option("header", "true").schema(schema).csv(
-        BatchFolders(out).path(SNAPSHOT))
+    found = read_if_present(spark, BatchFolders(out).path(SNAPSHOT), "csv", schema, header=True)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def stream_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,11 +119,6 @@ def stream_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "reason", "payload")
 
 
-def scoring_batch_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-batch counts of the scoring stream."""
-    return read_output(spark, scoring_run(spark, folder), BATCH_LOG)
-
-
 def _train_label_stats(spark: SparkSession, folder: str) -> DataFrame:
     v = valid_training(spark, folder)
     return v.agg(F.avg("expenses").alias("train_mean_label"),
@@ -177,19 +167,19 @@ class ValidMessageWriter:
         self.out.write("valid", valid, batch_id)
 
 
-def stream_restart_recovery(spark: SparkSession, folder: str, first_run_batches: int = 1) -> DataFrame:
-    """Valid messages after a run stopped part-way and resumed from its checkpoint.
+def stream_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages after runs that broke off in a micro-batch and were resumed.
 
-    The first run is stopped once ``first_run_batches`` micro-batches have
-    started, possibly in the middle of one; the second run resumes from
-    the same checkpoint and finishes the topic.
+    The topic arrives in portions.  The run that takes up a portion fails with
+    half of its batch written; the next one resumes from the same checkpoint.
     """
     spec = spec_of(spark, folder)
     out = work_path(spark, "stream_restart_recovery")
-    checkpoint = f"{out}/_checkpoint"
+    topic, checkpoint = f"{out}/_topic", f"{out}/_checkpoint"
     writer = ValidMessageWriter(spec, out)
-    run_then_stop(topic_stream(spark, folder), writer, checkpoint, first_run_batches)
-    run_available(topic_stream(spark, folder), writer, checkpoint)
+    for _ in portions_in_order(table(spark, folder, "expense_messages"), topic):
+        run_interrupted(folder_stream(spark, topic), writer, checkpoint)
+        run_available(folder_stream(spark, topic), writer, checkpoint)
     schema = ("partition INT, offset BIGINT, age INT, sex STRING, bmi DOUBLE, children INT, "
               "smoker STRING, timestamp TIMESTAMP")
     return read_output(spark, out, "valid", schema).drop("batch_id")
@@ -209,8 +199,9 @@ class DecodedBatchWriter:
 def micro_batch_write(spark: SparkSession, folder: str) -> DataFrame:
     """Every message once, with its decoded text and the id of its micro-batch."""
     out = work_path(spark, "micro_batch_write")
-    run_available(topic_stream(spark, folder),
-                  DecodedBatchWriter(out), f"{out}/_checkpoint")
+    topic = f"{out}/_topic"
+    for _ in portions_in_order(table(spark, folder, "expense_messages"), topic):
+        run_available(folder_stream(spark, topic), DecodedBatchWriter(out), f"{out}/_checkpoint")
     return read_output(spark, out, "decoded", "partition INT, offset BIGINT, text STRING") \
         .select("partition", "offset", "text", F.col("batch_id").cast("bigint"))
 
@@ -243,58 +234,68 @@ def apply_chain(df: DataFrame, transformers) -> DataFrame:
     return df
 
 
-class FlagAggregator:
-    """Per-batch partial counts per UTC hour of the flagged messages."""
+MESSAGE_LOG = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
-    def __init__(self, out_root: str):
-        self.out = BatchFolders(out_root)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        late = F.col("max_before").isNotNull() & (F.col("timestamp") < F.col("max_before"))
-        part = batch.groupBy(utc_hour_start("timestamp").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
-            F.count(F.when(late, 1)).alias("n_late"))
-        self.out.write("hourly", part, batch_id)
+def message_log(spark: SparkSession, stream: DataFrame, name: str, schema: str) -> DataFrame:
+    """Run a stream to its end into a log of small rows, and read the log.
+
+    Comparing a message with earlier ones of its partition is left to the
+    reader of the log, so it does not depend on the order of arrival, and a
+    partition with most of the messages is shared out by ranges of offsets.
+    """
+    folders = BatchFolders(work_path(spark, name))
+    run_available(stream, lambda df, i: folders.write("log", df, i), folders.path("_checkpoint"))
+    return folders.read(spark, "log", schema).drop("batch_id")
 
 
 def messages_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, valid messages and late messages per UTC hour over the stream.
 
-    Lateness needs the latest time seen at lower offsets of the partition,
-    kept as per-partition state; each batch writes partial hourly counts
-    and the result sums them, so late messages count in their own hour.
+    A message is late when a lower offset of its partition has a later time;
+    it counts in its own hour.
     """
-    spec = spec_of(spark, folder)
-    out = work_path(spark, "messages_per_hour")
-    stream = topic_stream(spark, folder)
-    classified = classify_messages(stream, spec, keep=["topic", "partition", "offset",
-                                                       "timestamp", "value"])
-    flagged = sequence_flags(classified.withColumn("valid", F.col("reason").isNull()),
-                             {"valid": "BOOLEAN"})
-    run_available(flagged, FlagAggregator(out), f"{out}/_checkpoint")
-    parts = read_output(spark, out, "hourly")
-    return parts.groupBy("window_start").agg(
-        F.sum("n_messages").cast("bigint").alias("n_messages"),
-        F.sum("n_valid").cast("bigint").alias("n_valid"),
-        F.sum("n_late").cast("bigint").alias("n_late"))
+    keep = ["topic", "partition", "offset", "timestamp"]
+    classified = classify_messages(topic_stream(spark, folder), spec_of(spark, folder), keep=keep)
+    seen = message_log(spark, classified.select(*keep, F.col("reason").isNull().alias("valid")),
+                       "messages_per_hour", f"{MESSAGE_LOG}, valid BOOLEAN")
+    timed = running_max_before(seen, ["topic", "partition"], "offset", "timestamp")
+    return timed.groupBy(utc_hour_start("timestamp").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_if("valid").alias("n_valid"),
+        F.count_if(F.col("timestamp") < F.col("max_before")).alias("n_late"))
 
 
 def stream_dedupe_retries(spark: SparkSession, folder: str,
                           window_ms: int = RETRY_WINDOW_MS) -> DataFrame:
     """The stream without producer retries (same payload as the previous
     message of the partition, 0 to 15 minutes later)."""
-    out = work_path(spark, "stream_dedupe_retries")
-    stream = topic_stream(spark, folder)
-    flagged = sequence_flags(stream)
+    stream = topic_stream(spark, folder).select(
+        "topic", "partition", "offset", "timestamp", F.sha2("value", 256).alias("digest"))
+    seen = message_log(spark, stream, "stream_dedupe_retries", f"{MESSAGE_LOG}, digest STRING")
+    pairs = previous_row(seen, ["topic", "partition"], "offset", ["timestamp", "digest"])
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    retry = F.col("same_value") & (gap >= 0) & (gap <= F.lit(window_ms * 1000))
-    kept = flagged.filter(~F.coalesce(retry, F.lit(False))).select(
-        "partition", "offset", "timestamp")
-    folders = BatchFolders(out)
-    run_available(kept, lambda df, i: folders.write("kept", df, i), f"{out}/_checkpoint")
-    return folders.read(spark, "kept", "partition INT, offset BIGINT, timestamp TIMESTAMP") \
-        .drop("batch_id")
+    retry = (F.col("digest") == F.col("prev_digest")) & gap.between(0, window_ms * 1000)
+    return pairs.filter(~F.coalesce(retry, F.lit(False))).select("partition", "offset", "timestamp")
+
+
+def model_drift_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean prediction of each week's messages against the mean label of held-out lines.
+
+    A growing distance between the two says that the model is due for
+    retraining.  Weeks begin on Monday, UTC; late messages count in their own.
+    """
+    spec = spec_of(spark, folder)
+    model, _ = keyed_forest(spark, folder)
+    valid = classify_messages(topic_stream(spark, folder), spec).filter(F.col("reason").isNull())
+    scored = message_log(spark, model.transform(valid).select("timestamp", PREDICTION),
+                         "model_drift_by_week", "timestamp TIMESTAMP, prediction DOUBLE")
+    held_out = keyed_split(valid_training(spark, folder, spec)).filter(F.col(SPLIT) == "test")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+    weekly = scored.groupBy(F.trunc(day, "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg(PREDICTION).alias("mean_prediction"))
+    return weekly.withColumn(
+        "test_mean_label", held_out.agg(F.avg(spec.label)).scalar()).withColumn(
+        "drift", F.col("mean_prediction") - F.col("test_mean_label"))
 
 
 def batch_stream_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,8 +306,8 @@ def batch_stream_consistency(spark: SparkSession, folder: str) -> DataFrame:
     publish(scoring_payloads(spark, folder), topic)
     out = work_path(spark, "batch_stream_consistency")
     writer = ScoringWriter(load_model(model_path), spec, out, keep=("key",), snapshot=False)
-    stream = folder_stream(spark, topic, max_files_per_trigger=2,
-                           schema="key BINARY, value BINARY, timestamp TIMESTAMP")
+    stream = folder_stream(spark, topic, "key BINARY, value BINARY, timestamp TIMESTAMP",
+                           maxBytesPerTrigger=BATCH_BYTES)
     run_available(stream, writer, f"{out}/_checkpoint")
     streamed = topic_lines(read_output(spark, out, SCORED)).select(
         "file_path", "line_no", F.col(PREDICTION).alias("stream_prediction"))

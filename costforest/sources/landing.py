@@ -61,6 +61,13 @@ def accepted_files(landing_files: DataFrame, spec: ExpenseSpec, zone: str) -> Da
             .select("file_path", "modified_at"))
 
 
+def delivered_lines(landing_files: DataFrame, rows: DataFrame, spec: ExpenseSpec,
+                    zone: str) -> DataFrame:
+    """Lines of the zone's accepted files as often as they were read."""
+    files = accepted_files(landing_files, spec, zone).select("file_path")
+    return rows.join(files, "file_path", "left_semi")
+
+
 def accepted_lines(landing_files: DataFrame, rows: DataFrame, spec: ExpenseSpec,
                    zone: str) -> DataFrame:
     """Distinct lines of the zone's accepted files, fields exactly as written.
@@ -69,8 +76,7 @@ def accepted_lines(landing_files: DataFrame, rows: DataFrame, spec: ExpenseSpec,
     files are never shuffled; the de-duplication key ``(file_path, line_no)``
     spreads a hot file over all reducers.
     """
-    files = accepted_files(landing_files, spec, zone).select("file_path")
-    return (rows.join(files, "file_path", "left_semi")
+    return (delivered_lines(landing_files, rows, spec, zone)
             .dropDuplicates(["file_path", "line_no"]))
 
 

@@ -5,13 +5,14 @@ built-in source and ``publish`` writes with the built-in sink; both need
 the Kafka connector on the classpath (``--packages``).  Offline, a topic is
 a folder of Parquet files with the Kafka source's columns (``key, value,
 topic, partition, offset, timestamp, timestampType``), read with the file
-stream source; ``replay_folder`` stages a message table that way, in
-offset order, for a file stream.
+stream source.  A message table is such a topic already; where the order of
+delivery matters, ``portions_in_order`` lets it arrive by offset.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,49 +34,33 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str,
     return reader.load()
 
 
-def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
-                  schema: str = MESSAGE_SCHEMA) -> DataFrame:
-    """Read a folder of message Parquet files as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(folder))
-
-
-def replay_folder(messages: DataFrame, folder: str, chunks: int = 4,
-                  rows_per_chunk: int = 5_000_000, files_per_chunk: int = 8) -> str:
-    """Stage a message table in offset-ordered chunks for a file stream.
-
-    The table is cut into at least ``chunks`` chunks and more when needed to
-    keep each chunk near ``rows_per_chunk`` messages, so one micro-batch of
-    the replay stays bounded whatever the size of the table.
-
-    One job assigns every message its chunk (a contiguous offset range of
-    every partition, from approximate offset quantiles) and writes the
-    table once, partitioned by chunk, next to ``folder``.  The chunks are
-    then appended to ``folder`` one after another, each job reading only
-    its own chunk's files, so all files of a chunk are newer than those of
-    earlier chunks.  The file stream source takes files oldest first, so a
-    micro-batch never holds a message of a partition that precedes one
-    already delivered.  Within a chunk, each topic partition's messages go
-    to one of ``files_per_chunk`` files, so a micro-batch of several files
-    is read by several tasks and never splits a partition's chunk.
+def folder_stream(spark: SparkSession, folder: str, schema: str = MESSAGE_SCHEMA,
+                  **limits: int | str) -> DataFrame:
+    """Read message Parquet files as a stream, oldest file first.
+
+    ``folder`` may be a pattern.  ``limits`` are options of the file source that
+    bound a micro-batch, such as ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``;
+    without one, a micro-batch takes all new files.
+    """
+    return spark.readStream.schema(schema).options(**limits).parquet(folder)
+
+
+def portions_in_order(messages: DataFrame, folder: str, portions: int = 4) -> Iterator[None]:
+    """Let a message table arrive in a topic folder, a range of offsets at a time.
+
+    Yields after each portion, so that the caller can take it up before the
+    next one comes: no message then precedes one already delivered from its
+    partition.  Each portion is one parallel write.
     """
-    spark = messages.sparkSession
-    total = messages.count()
-    chunks = max(chunks, -(-total // rows_per_chunk))
-    qs = [i / chunks for i in range(1, chunks)]
-    bounds = messages.agg(F.percentile_approx("offset", qs, 10000).alias("b")).first()["b"] or []
-    splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_offset", outputCol="chunk").transform(
-        messages.withColumn("_offset", F.col("offset").cast("double")))
-    staged = folder.rstrip("/") + "_chunks"
-    (bucketed.withColumn("chunk", F.col("chunk").cast("int")).drop("_offset")
-        .write.mode("overwrite").partitionBy("chunk").parquet(staged))
-    for i in range(len(splits) - 1):
-        part = spark.read.parquet(staged).filter(F.col("chunk") == i).drop("chunk")
-        part.repartition(files_per_chunk, "topic", "partition") \
-            .write.mode("append").parquet(folder)
-    return folder
+    shares = [i / portions for i in range(1, portions)]
+    cuts = messages.agg(F.percentile_approx("offset", shares).alias("cuts")).first()["cuts"]
+    edges = [None, *sorted(set(cuts or [])), None]
+    for low, high in zip(edges, edges[1:]):
+        part = messages if low is None else messages.filter(F.col("offset") > low)
+        if high is not None:
+            part = part.filter((F.col("offset") <= high) | F.col("offset").isNull())
+        part.write.mode("append").parquet(folder)
+        yield
 
 
 def publish(df: DataFrame, target: str, fmt: str = "parquet", topic: str | None = None,

@@ -14,9 +14,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet",
-                    schema: str | None = None) -> DataFrame | None:
+                    schema: str | None = None, **options) -> DataFrame | None:
     """Read a folder written by these jobs, or None when nothing is there yet."""
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     try:

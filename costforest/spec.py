@@ -67,12 +67,6 @@ class ExpenseSpec:
         """Positional fields of a message payload: features, then unwanted."""
         return self.feature_fields + self.unwanted
 
-    def stream_ddl(self) -> str:
-        return ", ".join(f"{c} {self.types[c]}" for c in self.stream_fields)
-
-    def text_ddl(self, columns) -> str:
-        return ", ".join(f"{c} STRING" for c in columns)
-
     def training_headers(self) -> tuple[str, ...]:
         """Accepted training headers: all columns, or without the unwanted ones."""
         full = ",".join(self.csv_columns)

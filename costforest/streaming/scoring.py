@@ -21,16 +21,15 @@ the first uncommitted batch and replays it into the same folders.
 
 from __future__ import annotations
 
-import time
-
 from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costforest.functions.timefmt import epoch_millis
-from costforest.operators.forest import PREDICTION
+from costforest.operators.forest import PREDICTION, load_model
 from costforest.operators.messages import classify_messages
 from costforest.spec import ExpenseSpec
 from costforest.streaming.sinks import BatchFolders, replace_snapshot, write_documents
@@ -80,9 +79,7 @@ class ScoringWriter:
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("n_scored")).first()
             n_messages, n_scored = int(counts["n_messages"]), int(counts["n_scored"])
             if n_messages == 0:
-                # An empty batch writes no data, so the last snapshot and the
-                # documents stay as they are; only the log records the batch.
-                self._log(spark, batch_id, 0, 0, False)
+                # An empty batch writes nothing at all.
                 return
             scored = score_messages(self.model, classified, self.spec, self.keep)
             scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,23 +121,41 @@ def run_available(stream: DataFrame, callback, checkpoint: str,
     return query
 
 
-def run_then_stop(stream: DataFrame, callback, checkpoint: str, batches: int,
-                  timeout_s: float = 600.0) -> StreamingQuery:
-    """Run until ``batches`` micro-batches have started, then stop the query.
+def score_continuously(stream: DataFrame, model_path: str, spec: ExpenseSpec, out_root: str,
+                       checkpoint: str, every: str = "5 seconds", **writing) -> StreamingQuery:
+    """Score a message stream with a saved model until the caller stops the query.
 
-    The stop may land in the middle of a batch; that batch is not committed
-    and is replayed, with the same id and input, by the next run.
+    Returns the running query.  New messages are taken up ``every`` so often; a
+    quiet stream leaves the query waiting.  A restart with the same checkpoint
+    goes on where the last run ended.  What a first start takes is up to the
+    stream: open it with ``kafka_stream(..., starting_offsets="latest")`` for
+    new messages only.  ``writing`` are further arguments of ``ScoringWriter``.
     """
-    query = (stream.writeStream.foreachBatch(callback)
-             .option("checkpointLocation", checkpoint)
-             .trigger(processingTime="0 seconds").start())
-    deadline = time.time() + timeout_s
-    while time.time() < deadline and query.isActive:
-        if len(query.recentProgress) >= batches:
-            break
-        time.sleep(0.05)
-    query.stop()
-    return query
+    writer = ScoringWriter(load_model(model_path), spec, out_root, **writing)
+    return (stream.writeStream.foreachBatch(writer)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).start())
+
+
+class Interrupted(RuntimeError):
+    """A run was cut off on purpose."""
+
+
+def run_interrupted(stream: DataFrame, callback, checkpoint: str) -> None:
+    """Run until half of a micro-batch is written, then fail.
+
+    The batch is not committed, so the next run over the checkpoint gets it
+    again, with the same id and input.
+    """
+    def write_half(batch: DataFrame, batch_id: int) -> None:
+        callback(batch.filter(F.col("offset") % 2 == 0), batch_id)
+        raise Interrupted(f"batch {batch_id} is half written")
+
+    try:
+        run_available(stream, write_half, checkpoint)
+    except StreamingQueryException as error:
+        if Interrupted.__name__ not in str(error):
+            raise
 
 
 def read_output(spark: SparkSession, out_root: str, name: str,

@@ -66,17 +66,6 @@ def write_documents(df: DataFrame, target: str, batch_id: int, fields, key_cols,
     docs.write.format(fmt).mode("append").options(**(options or {})).save()
 
 
-def write_snapshot(df: DataFrame, path: str) -> bool:
-    """Overwrite a headered CSV with the batch unless it is empty.
-
-    An empty batch writes nothing, so the previous snapshot survives.
-    """
-    if df.isEmpty():
-        return False
-    replace_snapshot(df, path)
-    return True
-
-
 def replace_snapshot(df: DataFrame, path: str) -> None:
     """Overwrite the headered CSV snapshot at ``path`` with ``df``."""
     df.write.mode("overwrite").option("header", "true").csv(path)
