@@ -42,7 +42,7 @@ def texts() -> dict[int, str | None]:
 @pytest.fixture(scope="module")
 def documents(spark, texts):
     # Extra columns whose names operators use themselves.
-    return spark.createDataFrame([(k, t, "xx", -1, "s", "k", "r") for k, t in texts.items()], SCHEMA).repartition(3).localCheckpoint()
+    return spark.createDataFrame([(k, t, "xx", -1, "s", "k", "r") for k, t in texts.items()], SCHEMA).repartition(3).checkpoint()
 
 
 @pytest.fixture(scope="module")
