@@ -126,7 +126,8 @@ def feature_importance(spark: SparkSession, folder: str, seed: int = 0) -> DataF
     return importance_table(spark, model, spec_of(spark, folder))
 
 
-def _test_side_scored(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def held_out_predictions(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Test-side valid lines with their ``label`` and the saved forest's prediction."""
     spec = spec_of(spark, folder)
     model, _ = keyed_forest(spark, folder, seed)
     test = keyed_split(valid_training(spark, folder, spec)).filter(F.col(SPLIT) == "test")
@@ -135,13 +136,13 @@ def _test_side_scored(spark: SparkSession, folder: str, seed: int = 0) -> DataFr
 
 def score_rows(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Label and forest prediction of each test-side valid line."""
-    return _test_side_scored(spark, folder, seed).select(
+    return held_out_predictions(spark, folder, seed).select(
         "file_path", "line_no", "label", PREDICTION)
 
 
 def residuals_by_group(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Test-side errors of the forest by sex and smoker."""
-    s = _test_side_scored(spark, folder, seed)
+    s = held_out_predictions(spark, folder, seed)
     resid = F.col("label") - F.col(PREDICTION)
     return s.groupBy("sex", "smoker").agg(
         F.count(F.lit(1)).alias("n"),

@@ -13,15 +13,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costforest.operators.features import feature_array, fit_encoding
+from costforest.operators.features import category_counts, feature_array, fit_encoding
 from costforest.operators.forest import PREDICTION, load_model, save_model
+from costforest.operators.quantiles import exact_quantile
 from costforest.operators.validation import REASON, RAW_VALUE, check_lines
 from costforest.plans.inputs import spec_of, valid_scoring, valid_training
+from costforest.plans.modelling import held_out_predictions, keyed_forest
 from costforest.plans.sql_parts import valid_ctes
 from costforest.plans.training import train_and_evaluate, trained_model
 from costforest.session import work_path
 from costforest.sources.landing import (
-    SCORING, accepted_files, accepted_lines, arrival_cutoffs, arrived_by)
+    SCORING, accepted_files, accepted_lines, arrival_cutoffs, arrived_by, delivered_lines)
 from costforest.sources.tables import table
 from costforest.sources.training_table import IncrementalTable
 from costforest.spec import ExpenseSpec
@@ -137,6 +139,63 @@ def prediction_summary_by_group(spark: SparkSession, folder: str) -> DataFrame:
         F.max(PREDICTION).alias("max_prediction"))
 
 
+def prediction_intervals(spark: SparkSession, folder: str, percent: int = 90) -> DataFrame:
+    """Predictions with the range that holds the true expenses ``percent`` times in a hundred.
+
+    The half width is that quantile of the forest's absolute errors on held-out
+    lines, taken apart for smokers and non-smokers.
+    """
+    spec = spec_of(spark, folder)
+    model, _ = keyed_forest(spark, folder)
+    errors = held_out_predictions(spark, folder).select(
+        "smoker", F.abs(F.col("label") - F.col(PREDICTION)).alias("width"))
+    # At most one row for each allowed value of smoker.
+    widths = F.broadcast(exact_quantile(errors, "smoker", "width", percent))
+    scored = model.transform(valid_scoring(spark, folder, spec))
+    return scored.join(widths, "smoker", "left").select(
+        "file_path", "line_no", "smoker", PREDICTION,
+        (F.col(PREDICTION) - F.col("width")).alias("lower"),
+        (F.col(PREDICTION) + F.col("width")).alias("upper"))
+
+
+def fill_values(valid: DataFrame, spec: ExpenseSpec) -> DataFrame:
+    """One row with a typical value per feature: the most frequent category, the lower median."""
+    numeric = [c for c in spec.feature_fields if c not in spec.categorical]
+    stacked = valid.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+        for c in numeric])).alias("kv")).select("kv.*")
+    medians = exact_quantile(stacked, "column_name", "value", 50)
+    modes = category_counts(valid, spec.categorical).groupBy("column_name").agg(
+        F.min_by("category", F.struct(-F.col("n"), "category")).alias("value"))
+    values = medians.withColumn("value", F.col("value").cast("string")).unionByName(modes)
+    one = lambda c: F.max(F.when(F.col("column_name") == c, F.col("value")))
+    return values.agg(*[
+        (one(c).cast("double") if c in numeric else one(c)).cast(spec.types[c]).alias(c)
+        for c in spec.feature_fields])
+
+
+def score_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every line of the scoring files; unusable fields take typical training values.
+
+    The typical values are saved beside the model and read from there.
+    ``filled`` names the fields that were replaced.
+    """
+    spec = spec_of(spark, folder)
+    _, model_path, _ = trained_model(spark, folder)
+    fills_path = f"{model_path}_fill_values"
+    fill_values(valid_training(spark, folder, spec), spec).write.mode("overwrite").parquet(fills_path)
+    fills = spark.read.parquet(fills_path).first()
+    fields = spec.feature_fields
+    lines = delivered_lines(table(spark, folder, "landing_files"),
+                            table(spark, folder, "scoring_rows"), spec, SCORING)
+    typed = check_lines(lines, spec, fields).select("file_path", "line_no", *fields).distinct()
+    filled = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in fields]))
+    complete = typed.withColumn("filled", filled).withColumns(
+        {c: F.coalesce(F.col(c), F.lit(fills[c]).cast(spec.types[c])) for c in fields})
+    return load_model(model_path).transform(complete).select(
+        "file_path", "line_no", *fields, "filled", PREDICTION)
+
+
 SCORED_FILE_SCHEMA = ("file_path STRING, line_no BIGINT, file_modified_at TIMESTAMP, age INT, "
                       "sex STRING, children INT, smoker STRING, prediction DOUBLE")
 

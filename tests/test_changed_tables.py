@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from costforest.operators.features import FEATURES
 from costforest.plans import inputs, modelling, reports, streams, training
+from costforest.session import materialize
 from costforest.sources.csv_files import scan_zone
 from costforest.sources.tables import table
 from costforest.sources.training_table import TrainingTable
@@ -33,7 +34,7 @@ def test_added_lines_reach_the_next_call(spark, copied):
         return training.train_evaluate(spark, copied).agg(F.sum("n")).first()[0]
 
     before = lines()
-    again = table(spark, copied, "expense_rows").withColumn("line_no", F.col("line_no") + 1_000_000).localCheckpoint()
+    again = materialize(table(spark, copied, "expense_rows").withColumn("line_no", F.col("line_no") + 1_000_000), "again")
     again.write.mode("append").parquet(f"{copied}/expense_rows.parquet")
     assert lines() == 2 * before
 
@@ -77,7 +78,7 @@ def test_extreme_values_are_counted(spark, copied):
         inputs.valid_training(spark, copied).select("file_path", "line_no"), ["file_path", "line_no"]).limit(1)
     # Made-up values at the edge of what a field may hold.
     for i, (column, value) in enumerate((("bmi", "3000000000"), ("bmi", "1e300"), ("age", "-2147483648"))):
-        (extreme.withColumn(column, F.lit(value)).withColumn("line_no", F.lit(5_000_000 + i).cast("long")).localCheckpoint()
+        (extreme.withColumn(column, F.lit(value)).withColumn("line_no", F.lit(5_000_000 + i).cast("long")).checkpoint()
          .select(table(spark, copied, "expense_rows").columns).write.mode("append").parquet(f"{copied}/expense_rows.parquet"))
     valid = inputs.valid_training(spark, copied).count()
     assert reports.bmi_histogram(spark, copied).agg(F.sum("n")).first()[0] == valid
