@@ -15,32 +15,43 @@ from costforest.llm import decontamination, ngram_join, packing, suffix_dedup, t
 from costforest.session import materialize
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``row`` beside its text: operators hand it on as their key, so ids may repeat or be null."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity network accepts."""
     network = toxicity.fit(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet")))
-    return docs.join(toxicity.score_toxicity(docs, network).filter("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.score_toxicity(_whole_rows(docs), network, "row").filter("score < 0.5").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    others = ngram_join.group_similar_texts(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    A document is known by its place in the stored table; of equal ids the first place stays, and a null id comes last.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_index")
+    groups = ngram_join.group_similar_texts(placed.select(rank.alias("rank"), "text"), "rank")
+    others = groups.filter(~F.col("component_id").eqNullSafe(F.col("rank"))).select("rank._file", "rank._index")
+    return placed.join(others, ["_file", "_index"], "left_anti").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without byte strings that stand more than once in the corpus; those of which nothing is left go."""
-    changed = suffix_dedup.remove_repeated_strings(docs).filter("n_removed > 0").select("doc_id", F.col("text").alias("new_text"))
-    joined = docs.join(changed, "doc_id", "left")
-    is_changed = F.col("new_text").isNotNull()
-    n_chars = F.when(is_changed, F.char_length("new_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return (joined.filter(~is_changed | (F.trim("new_text") != ""))
-            .withColumns({"text": F.coalesce("new_text", "text"), "n_chars": n_chars}).select(docs.columns))
+    rest = F.struct(*[c for c in docs.columns if c != "text"], F.col("text").isNull().alias("_no_text"))
+    cut = suffix_dedup.remove_repeated_strings(docs.select(rest.alias("rest"), "text"), "rest")
+    is_changed = F.col("n_removed") > 0
+    n_chars = F.when(is_changed, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return (cut.filter(~is_changed | (F.trim("text") != "")).select("rest.*", "n_removed", F.when(~F.col("rest._no_text"), F.col("text")).alias("text"))
+            .withColumn("n_chars", n_chars).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")))
-    return docs.join(found.filter(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.find_benchmark_passages(_whole_rows(docs), spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")), "row")
+    return found.filter(F.size("spans") == 0).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
