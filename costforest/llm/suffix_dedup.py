@@ -9,8 +9,9 @@ Which windows of ``WIDTH`` bytes repeat is found in three steps:
    shard builds the suffix array of its stretches, and common prefixes of
    neighbouring suffixes tell which windows repeat.  A task first settles and
    drops copies among its own stretches, so common passages travel once a task.
-3. Stretches of one anchor that outgrow a shard are cut into several; a shard's
-   windows are then looked up in the earlier ones by binary search.
+3. An anchor with more stretches than a shard holds, such as a common line in
+   ever other surroundings, does not gather them: each of their windows is dealt
+   out by its own digest instead, so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -26,14 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from costforest.llm.batches import slices
-from costforest.llm.hashing import BASE, maybe_present, mix, presence, rolling
+from costforest.llm.hashing import maybe_present, mix, presence, rolling
 from costforest.llm.spans import merge_spans
 from costforest.llm.suffix_array import repeated_windows
+from costforest.session import materialize
 
 WIDTH = 200
 GRAM = 64
 #: Bytes of stretches in one suffix array.
 SHARD_BYTES = 1 << 20
+#: Stretches of one anchor that may meet in one task; each has up to ``2 * WIDTH - GRAM`` bytes.
+CROWD = SHARD_BYTES // (2 * WIDTH - GRAM)
 #: Positions are kept in the low bits beside the hash; longer texts are worked through in parts.
 PLACE_BITS = 24
 PART = 1 << 22
@@ -100,33 +104,54 @@ def _anchors(rows: DataFrame) -> DataFrame:
 SPAN = "anchor long, row long, start long, stop long, bytes binary"
 
 
+def window_digests(body: bytes) -> Iterator[tuple[int, bytes]]:
+    """The digest of every window, as a number to deal it out by and the bytes that tell it from others of that number."""
+    for i in range(len(body) - WIDTH + 1):
+        digest = hashlib.blake2b(body[i:i + WIDTH], digest_size=16).digest()
+        yield int.from_bytes(digest[:8], "little", signed=True), digest
+
+
 def _candidates(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Stretches around anchors that may repeat, and (without bytes) spans already known to repeat."""
-    bitmap = rows.sparkSession.sparkContext.broadcast(presence(repeated, "anchor"))
+    """Stretches around anchors that may repeat, and (without bytes) spans already known to repeat.
+
+    Of crowded anchors come single windows, with their digest as anchor and as bytes.
+    """
+    context = rows.sparkSession.sparkContext
+    bitmap, crowded = context.broadcast(presence(repeated, "anchor")), context.broadcast(presence(repeated.filter(F.col("n") > CROWD), "anchor"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows_, texts in slices(batch, "text"):
-                names, known, sent = rows_.column("row").to_pylist(), [], {}
+                names, known, seen, out = rows_.column("row").to_pylist(), [], {}, []
                 for data, ends in _parts(texts):
                     edges = np.array([e for e, _, _ in ends])
                     anchors, starts, stops = stretches(data, edges)
                     chosen = np.flatnonzero(maybe_present(bitmap.value, anchors))
                     owner = np.searchsorted(edges, starts[chosen], side="right")
+                    is_crowded = maybe_present(crowded.value, anchors[chosen])
                     raw = data.tobytes()
-                    for k, o in zip(chosen.tolist(), owner.tolist()):
+                    for k, o, single in zip(chosen.tolist(), owner.tolist(), is_crowded.tolist()):
                         a, b = int(starts[k]), int(stops[k])
                         begin = ends[o][2] + a - (ends[o - 1][0] if o else 0)
                         here = names[ends[o][1]], begin, begin + b - a
                         body = raw[a:b]
-                        if body in sent:
-                            known += [here, sent[body][1]]
-                        else:
-                            sent[body] = int(anchors[k]), here
+                        if body in seen:
+                            known += [here, seen[body]]
+                            continue
+                        seen[body] = here
+                        if not single:
+                            out.append((int(anchors[k]), *here, body))
+                            continue
+                        for i, (anchor, digest) in enumerate(window_digests(body), begin):
+                            window = here[0], i, i + WIDTH
+                            if digest in seen:
+                                known += [window, seen[digest]]
+                            else:
+                                seen[digest] = window
+                                out.append((anchor, *window, digest))
                 spans: dict[int, list[tuple[int, int]]] = {}
                 for row, a, b in known:
                     spans.setdefault(row, []).append((a, b))
-                out = [(anchor, *here, body) for body, (anchor, here) in sent.items()]
                 out += [(row, row, a, b, None) for row, found in spans.items() for a, b in merge_spans(found)]
                 yield _table(out, SPAN_TYPES)
 
@@ -142,16 +167,14 @@ def _table(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
 
 
 class Shard:
-    """Distinct stretches on hand, and the windows of earlier shards of the same anchor."""
+    """Distinct stretches on hand, which whole anchors fill until there are enough to search."""
 
     def __init__(self):
         self.spans: list[tuple[int, int, int]] = []
-        self.size = 0
         self.ready_size = 0
         self.anchor: int | None = None
         self.group: dict[bytes, list[tuple[int, int, int]]] = {}
         self.ready: list[tuple[bytes, tuple[int, int, int]]] = []
-        self.earlier: list[tuple[np.ndarray, np.ndarray, list]] = []
 
     def add(self, anchor: int, place: tuple[int, int, int], body: bytes) -> None:
         if anchor != self.anchor:
@@ -162,60 +185,22 @@ class Shard:
             self.group[body] = []
         else:
             self.group[body] = [place]
-            self.size += len(body)
-            if self.size > 4 * SHARD_BYTES:
-                self.cut_anchor()
-
-    def _places(self) -> list[tuple[bytes, tuple[int, int, int] | None]]:
-        return [(body, places[0] if places else None) for body, places in self.group.items()]
 
     def close_anchor(self) -> None:
         """No more stretches of this anchor come; alone, one cannot repeat."""
-        if self.earlier:
-            self.cut_anchor()
-        elif len(self.group) > 1:
-            self.ready += self._places()
+        if len(self.group) > 1:
+            self.ready += [(body, places[0] if places else None) for body, places in self.group.items()]
             self.ready_size += sum(map(len, self.group))
-        self.group, self.earlier = {}, []
+        self.group = {}
         if self.ready_size > SHARD_BYTES:
             self.search()
-        self.size = self.ready_size
-
-    def _mark(self, place: tuple[int, int, int] | None, windows: np.ndarray) -> None:
-        if place:
-            self.spans += [(place[0], place[1] + a, place[1] + b + WIDTH - 1) for a, b in runs(windows)]
 
     def search(self) -> None:
         if self.ready:
             for (_, place), windows in zip(self.ready, repeated_windows([b for b, _ in self.ready], WIDTH)):
-                self._mark(place, windows)
-        self.ready, self.ready_size, self.size = [], 0, 0
-
-    def cut_anchor(self) -> None:
-        """Search what is on hand, and look its windows up in the anchor's earlier shards."""
-        self.search()
-        self.ready = self._places()
-        held, self.group = self.ready, {}
-        self.search()
-        if not held:
-            return
-        data = np.frombuffer(b"".join(b for b, _ in held), np.uint8)
-        longer, half = rolling(data, 128), WIDTH - 128
-        digests = mix(longer[:-half] * np.uint64(pow(BASE, half, 1 << 64)) ^ mix(longer[half:]))
-        sizes = np.array([len(b) for b, _ in held])
-        counts = sizes - WIDTH + 1
-        owner = np.repeat(np.arange(len(held)), counts)
-        offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        digests = digests[np.repeat(np.cumsum(sizes) - sizes, counts) + offset]
-        order = np.argsort(digests)
-        digests, where = digests[order], np.stack([owner[order], offset[order]])
-        for old, places, names in self.earlier:
-            for mine, mine_at, my_names, theirs in ((digests, where, held, old), (old, places, names, digests)):
-                at = np.searchsorted(theirs, mine)
-                hit = theirs[np.minimum(at, len(theirs) - 1)] == mine
-                for o, start in mine_at[:, hit].T.tolist():
-                    self._mark(my_names[o][1], np.arange(start + 1) == start)
-        self.earlier.append((digests, where, [(None, place) for _, place in held]))
+                if place:
+                    self.spans += [(place[0], place[1] + a, place[1] + b + WIDTH - 1) for a, b in runs(windows)]
+        self.ready, self.ready_size = [], 0
 
 
 def runs(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -251,7 +236,7 @@ def remove_repeated_strings(rows: DataFrame, key: str = "doc_id", text: str = "t
     columns are not read.
     """
     named = rows.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("row", _row_name())
-    repeated = _anchors(named).groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    repeated = materialize(_anchors(named).groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "anchors")
     found = (_candidates(named, repeated).repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_search_shards, "row long, start long, stop long"))
     spans = found.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))

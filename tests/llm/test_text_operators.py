@@ -121,6 +121,23 @@ def test_repeated_strings_equal_a_count_of_all_windows(documents, texts):
     assert sum(r["n_removed"] for r in got.values()) > 5000
 
 
+def test_a_common_line_in_other_surroundings_does_not_gather_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", 20)
+    rng = random.Random(8)
+    line, passage = prose(rng, 60)[:150], prose(rng, 80)[:230]
+    texts = [f"{prose(rng, 60)} {line} {prose(rng, 60)}" for _ in range(60)] + [f"{prose(rng, 60)}|{passage}|{prose(rng, 60)}" for _ in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string").repartition(4).checkpoint()
+    repeated = suffix_dedup._anchors(rows).groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    assert repeated.filter("n >= 60").count() > 0
+    sent = suffix_dedup._candidates(rows, repeated).filter("bytes is not null")
+    assert sent.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 20
+    count = collections.Counter(t.encode()[i:i + 200] for t in texts for i in range(len(t.encode()) - 199))
+    got = {r["row"]: r["n_removed"] for r in suffix_dedup.remove_repeated_strings(rows, "row").collect()}
+    for k, b in enumerate(t.encode() for t in texts):
+        assert got[k] == sum(y - x for x, y in merge_spans((i, i + 200) for i in range(len(b) - 199) if count[b[i:i + 200]] > 1))
+    assert sum(got.values()) >= 40 * 230
+
+
 def test_suffix_arrays_and_shards(monkeypatch):
     rng = random.Random(1)
     data = np.frombuffer(bytes(rng.choice(b"abc") for _ in range(800)), np.uint8)
