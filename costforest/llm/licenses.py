@@ -2,12 +2,13 @@
 
 Every license has a name pattern and identifiers; ``RULES`` states each in the
 forms in which licenses are cited: a machine-readable tag, a link, a grant
-("released under ...") and the bare name.  A rule runs only on texts that
-contain its keyword.  Where detections overlap, one that lies inside another
+("released under ...") and the bare name.  ``NOTICES`` adds the standard
+notices and sentences of the licenses' own wording, which need no name.  A rule
+runs only on texts that contain its keyword.  Where detections overlap, one that lies inside another
 of higher priority (or of the same priority and greater length) is dropped.
 
-In the patterns a blank stands for any run of characters that are no letters
-or digits.
+In patterns and keywords a blank stands for any run of characters that are no
+letters or digits; in links, of those that a link can hold.
 """
 
 from __future__ import annotations
@@ -84,6 +85,42 @@ FORMS = [
     ("grant", 2, 0.9, "under", "(?:licen[sc]ed|released|distributed|published|available|provided|shared) under (?:the )?(?:terms of )?(?:the )?{name}"),
     ("name", 1, 0.7, "", "{name}"),
 ]
+#: What GNU notices say between a license's name and its version.
+PUBLISHED = "(?: as published by the free software foundation(?: inc)?)?(?: either)? version"
+GRANTED = "permission is hereby granted free of charge to any person obtaining a copy of this software and(?: associated documentation files)?"
+#: Any text up to the next notice of the kind.
+SAME_NOTICE = r"(?:(?!redistribution[\W_]++and[\W_]++use).){0,4000}?"
+REDISTRIBUTION = ("redistribution and use(?: of this software)? in source and binary forms with or without modification are permitted"
+                  " provided that the following conditions are met")
+#: Label, keyword and wording; where one license's words begin another's, the longer match wins.
+NOTICES = [
+    *[(f"{label}-{version.replace(' ', '.')}", "general public", f"(?:gnu {name} public licen[sc]e{PUBLISHED} {version}{end}|version {version}{end}"
+       f"(?: or(?: at your option)? any later version)? of the gnu {name} public licen[sc]e)")
+      for label, name, version, end in [("gpl", "general", "1", "(?: 0)?"), ("gpl", "general", "2", "(?: 0)?"), ("gpl", "general", "3", "(?: 0)?"),
+                                        ("lgpl", "(?:library|lesser) general", "2", "(?: 0)?"), ("lgpl", "(?:library|lesser) general", "2 1", ""),
+                                        ("lgpl", "lesser general", "3", "(?: 0)?"), ("agpl", "affero general", "3", "(?: 0)?")]],
+    *[(f"gfdl-1.{n}", "free documentation", f"gnu free documentation licen[sc]e{PUBLISHED} 1 {n}") for n in (2, 3)],
+    ("mit", "hereby granted", GRANTED),
+    ("mit-0", "hereby granted", GRANTED + r".{0,600}?furnished to do so the software is provided as is"),
+    ("bsd-2-clause", "redistribution and use", REDISTRIBUTION),
+    ("bsd-1-clause", "redistribution and use", REDISTRIBUTION + "(?: 1)? redistributions of source code must retain the above copyright notice"
+     " this list of conditions and the following disclaimer this software is provided"),
+    ("bsd-3-clause", "redistribution and use", f"{REDISTRIBUTION}{SAME_NOTICE}endorse or promote products"),
+    ("bsd-4-clause", "redistribution and use", f"{REDISTRIBUTION}{SAME_NOTICE}advertising materials mentioning features{SAME_NOTICE}"
+     "endorse or promote products derived from this software"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+     " provided that the above copyright notice"),
+    ("0bsd", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+     " the software is provided"),
+    ("postgresql", "hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee"
+     " and without a written agreement is hereby granted"),
+    ("bsl-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+     " accompanying documentation covered by this license"),
+    ("zlib", "permission is granted", "permission is granted to anyone to use this software for any purpose including commercial applications and to"
+     " alter it and redistribute it freely"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+]
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
@@ -97,15 +134,19 @@ class Rule(NamedTuple):
     pattern: re.Pattern
 
 
-def _pattern(text: str) -> re.Pattern:
-    text = text.replace(" ?", r"[\W_]{0,3}").replace(" ", r"[\W_]{1,8}")
-    return re.compile(rf"(?<![^\W_])(?:{text})(?![^\W_])")
+def _pattern(text: str, between: str = r"[\W_]") -> re.Pattern:
+    # What follows a blank is always a letter or digit, so a run is never given back.
+    text = text.replace(" ?", f"{between}*+").replace(" ", f"{between}++")
+    return re.compile(rf"(?<![^\W_])(?:{text})(?![^\W_])", re.DOTALL)
 
 
 RULES = [Rule(label, form, priority, confidence, (own, keyword) if own else (keyword,),
-              _pattern(around.format(name=name, tag=tag, link=link)))
+              _pattern(around.format(name=name, tag=tag, link=link), r"(?:[^\w\s<>\"']|_)" if form == "link" else r"[\W_]"))
          for form, priority, confidence, own, around in FORMS
          for label, keyword, name, tag, link in LICENSES]
+RULES += [Rule(label, "notice", 3, 0.95, (keyword,), _pattern(wording)) for label, keyword, wording in NOTICES]
+#: Keywords of several words, which a line break or comment sign may part.
+PARTED = {word: re.compile(word.replace(" ", r"[\W_]++")) for rule in RULES for k in rule.keywords for word in k.split("|") if " " in word}
 BASE = [(label, phrase.split()[-1], re.compile(rf"(?:(?<={GAP})|^){f'{GAP}+'.join(phrase.split())}(?={GAP}|$)"))
         for phrase, label in PHRASES.items()]
 
@@ -120,7 +161,7 @@ def detect(text: str) -> list[tuple[int, int, int, float, str, str]]:
     for rule in RULES:
         for k in rule.keywords:
             if k not in present:
-                present[k] = any(word in text for word in k.split("|"))
+                present[k] = any(PARTED[word].search(text) if word in PARTED else word in text for word in k.split("|"))
         if all(present[k] for k in rule.keywords):
             found += [(m.start(), m.end(), rule.priority, rule.confidence, rule.label, rule.form) for m in rule.pattern.finditer(text)]
     return suppress(found)
