@@ -78,9 +78,10 @@ def drop_repeated_chunks(rows: DataFrame, key: str = "doc_id", text: str = "text
     named = rows.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     named = named.withColumn("row", F.xxhash64("key", "text")).withColumn("order", F.coalesce(F.col("key").cast("long"), F.lit((1 << 63) - 1)))
     found = named.select("row", "order", "text").mapInArrow(_digests, "digest long, row long, order long")
-    shared = (found.groupBy("digest").agg(F.count("*").alias("n"), F.min("order").alias("first")).filter("n > 1").drop("n"))
+    rank = F.struct("order", "row")
+    shared = (found.groupBy("digest").agg(F.count("*").alias("n"), F.min(rank).alias("first")).filter("n > 1").drop("n"))
     repeated = (found.join(shared, "digest").groupBy("row")
-                .agg(F.collect_set(F.struct("digest", (F.col("order") > F.col("first")).alias("later"))).alias("repeated")))
+                .agg(F.collect_set(F.struct("digest", (rank > F.col("first")).alias("later"))).alias("repeated")))
     counts = ["n_bytes", "n_chunks", "n_repeated", "n_removed", "n_spans"]
     out = StructType([StructField(key, named.schema["key"].dataType), StructField("text", StringType()),
                       *[StructField(n, LongType()) for n in counts], StructField("kept_sha256", StringType())])
