@@ -36,9 +36,8 @@ INPUT = 12
 TRIGRAMS = 1 << 12
 #: Words of the training sample with a vector of their own, at most.
 VOCABULARY = 10_000
-#: Documents learnt from per label, at most (about), and characters of each that training looks at.
+#: Documents learnt from per label, at most (about).
 SAMPLE = 1500
-TRAIN_CHARS = 20_000
 #: Distinct words whose gate inputs a task keeps before it starts afresh.
 MAX_KNOWN = 300_000
 
@@ -181,7 +180,7 @@ def cut_windows(numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, n
     """
     blocks = np.maximum(1, -(-lengths // STRIDE))
     first = np.cumsum(blocks) - blocks
-    laid = np.full((blocks.sum() + 1) * STRIDE, -1, np.int64)
+    laid = np.full((blocks.sum() + 1) * STRIDE, -1, numbers.dtype)
     laid[np.repeat(first * STRIDE - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(numbers))] = numbers
     laid = laid.reshape(-1, STRIDE)
     windows = np.concatenate([laid[:-1], laid[1:]], axis=1)
@@ -239,10 +238,14 @@ def train(texts: list[str], labels: Sequence[int], seed: int = 7, rounds: int =
     so that 0.5 separates the documents best.
     """
     rng = np.random.default_rng(seed)
-    docs, toxic = [_words(t) for t in texts], np.array(labels) == 1
-    shares = [Counter(), Counter()]
-    for words, t in zip(docs, toxic):
+    toxic, shares = np.array(labels) == 1, [Counter(), Counter()]
+    # Long documents are held as word numbers, which take less room than their words.
+    number: dict[str, int] = defaultdict(count().__next__)
+    docs = []
+    for text, t in zip(texts, toxic):
+        words = _words(text)
         shares[int(t)].update(set(words))
+        docs.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
     vocabulary = {w: i + 1 for i, (w, k) in enumerate((shares[0] + shares[1]).most_common(VOCABULARY)) if k > 2}
     network = Network(vocabulary, seed)
     if toxic.all() or not toxic.any():
@@ -257,12 +260,11 @@ def train(texts: list[str], labels: Sequence[int], seed: int = 7, rounds: int =
         weight[w] = (shares[1][w] / n[1] - shares[0][w] / n[0]) / np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
         network.p["words"][i, 0] = np.clip(weight[w], -6, 6) / 3
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
-    names = list({w for words in docs for w in words})
-    number = {w: i for i, w in enumerate(names)}
-    windows, first = cut_windows(np.array([number[w] for words in docs for w in words], np.int64), np.array([len(d) for d in docs]))
+    names = list(number)
+    windows, first = cut_windows(np.concatenate(docs), np.array([len(d) for d in docs]))
     owner = np.repeat(np.arange(len(docs)), np.diff(np.append(first, len(windows))))
     signal = np.append([weight.get(w, 0.0) for w in names], 0.0)
-    merit = np.sort(signal[windows], axis=1)[:, -1]
+    merit = np.concatenate([signal[windows[i:i + 4096]].max(axis=1) for i in range(0, len(windows), 4096)])
     step = 0
     for turn in range(rounds):
         if turn:
@@ -306,7 +308,7 @@ def fit(rows: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Train on a bounded sample of the labelled rows that are not held out."""
     marked = labels.select(F.col(key).alias("label_key"), F.col(label).alias("label")).filter(F.col("label").isin(0, 1))
     chosen = bounded_sample(marked, "label", "label_key", sample)
-    found = (rows.select(F.col(key).alias("key"), F.substring(F.coalesce(text, F.lit("")), 1, TRAIN_CHARS).alias("text"))
+    found = (rows.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
              .join(F.broadcast(chosen), F.col("key") == F.col("label_key")).select("label_key", "text", "label").toPandas())
     found = found.sort_values(["label_key", "text"])
     return train(list(found["text"]), list(found["label"]))
