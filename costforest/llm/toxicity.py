@@ -4,7 +4,8 @@ A word enters the network as the sum of two learnt vectors: its own (for words
 of the training sample) and the mean over its hashed character trigrams (for
 any word).  Gated recurrent layers read every window of ``WINDOW`` words in
 both directions, attention pools their states, and a document scores as its
-worst window.  Windows overlap by half, so each passage is seen whole.
+worst window.  Windows overlap by half, so a passage of up to 17
+words is seen whole.
 
 Training and scoring are written in numpy.  The gate inputs of a word do not
 depend on its neighbours and are kept per distinct word.
