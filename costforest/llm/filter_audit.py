@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from costforest.session import materialize
+
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -162,8 +164,10 @@ def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     labels = (spark.read.parquet(os.path.join(folder, "labels.parquet")).groupBy("doc_id")
               .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
     texts = documents.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    # Only texts that stand more than once are joined back; a null id ranks last.
-    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
+    # Only texts that stand more than once are joined back; a null id ranks last.  They are written first,
+    # so that the join has a shuffle of its own, whose crowded partitions Spark can split.
+    firsts = materialize(texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies"),
+                         "repeated_texts")
     judged = (texts.select("doc_id", "source", "digest", *[c.alias(f) for f, c in text_failures(F.col("text")).items()])
               .join(labels, "doc_id", "left").join(firsts, "digest", "left")
               .withColumn("E", F.col("first").isNotNull() & F.coalesce(F.col("doc_id") > F.col("first"), F.lit(True))))
