@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costforest.llm.batches import slices
+from costforest.session import materialize
 
 WHITE = " \t\n\v\f\r"
 
@@ -54,8 +55,9 @@ def drop_common_lines(rows: DataFrame, shortest: int = 20, documents: int = 3, k
                                                  ["digest", "key", "row"])
 
     held = named.mapInArrow(digests, StructType([*StructType.fromDDL("digest binary").fields, named.schema["key"], *StructType.fromDDL("row long").fields]))
-    common = (held.groupBy("digest").agg((F.count_distinct("key") + F.max(F.col("key").isNull().cast("int"))).alias("n"), F.max("key").alias("last"))
-              .filter(F.col("n") >= documents).drop("n"))
+    counted = held.groupBy("digest").agg((F.count_distinct("key") + F.max(F.col("key").isNull().cast("int"))).alias("n"), F.max("key").alias("last"))
+    # Written first, so that the join has a shuffle of its own, whose crowded partitions Spark can split.
+    common = materialize(counted.filter(F.col("n") >= documents).drop("n"), "common_lines")
     dropped = (held.join(common, "digest").filter(~F.col("key").eqNullSafe(F.col("last")))
                .groupBy(F.col("key").alias("of_key"), F.col("row").alias("of_row")).agg(F.collect_set("digest").alias("dropped")))
     out = StructType([named.schema["key"], *StructType.fromDDL("text string, n_lines long, n_dropped long, kept_sha256 string").fields])
