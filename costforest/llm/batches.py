@@ -11,6 +11,21 @@ from pyspark.sql.types import StructType
 #: Characters handed to one call of a slice function, unless one text is longer.
 SLICE_CHARS = 1 << 21
 
+_kept: dict[str, object] = {}
+
+
+def keep_tables(name: str, build: Callable[[], object]) -> object:
+    """Large tables that a Python worker keeps for its next tasks, in place of any it kept before."""
+    if name not in _kept:
+        drop_tables()
+        _kept[name] = build()
+    return _kept[name]
+
+
+def drop_tables() -> None:
+    """Free what ``keep_tables`` holds: workers outlive a stage, and the next one needs the memory."""
+    _kept.clear()
+
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut a batch into runs of rows of about ``limit`` characters; null texts become empty."""

@@ -28,6 +28,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from costforest.llm import word_bpe
 from costforest.llm.batches import slices
 
+#: Characters tokenized at once: the ids of a portion wait in memory until they are placed.
+SLICE_CHARS = 1 << 19
 #: Waiting examples among which the heuristic chooses.
 WINDOW = 512
 
@@ -155,7 +157,7 @@ def pack_examples(rows: DataFrame, spec: str, key: str = "doc_id", text: str = "
 
         n = 0
         for batch in batches:
-            for rows_, texts in slices(batch, "text"):
+            for rows_, texts in slices(batch, "text", SLICE_CHARS):
                 coded = tokenizer.ids(texts)
                 prompts = [p or "" for p in rows_.column("prompt").to_pylist()]
                 heads = tokenizer.ids(prompts) if any(prompts) else [np.zeros(0, np.uint32)] * len(texts)

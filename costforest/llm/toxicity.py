@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costforest.llm.batches import map_texts
+from costforest.llm.batches import drop_tables, map_texts
 from costforest.llm.holdout import bounded_sample, held_out
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -315,8 +315,8 @@ def fit(rows: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     return train(list(found["text"]), list(found["label"]))
 
 
-def score_toxicity(rows: DataFrame, network: Network, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score from 0 to 1 of every row's whole text; from 0.5 on a text counts as toxic.
+def score_toxicity(rows: DataFrame, network: Network, key: str | Sequence[str] = "doc_id", text: str = "text") -> DataFrame:
+    """Score from 0 to 1 of every row's whole text, beside its key (one column or several); from 0.5 on a text counts as toxic.
 
     Null texts count as empty and get the score of a text without words;
     repeated rows each get a row; other columns are not read.
@@ -324,10 +324,11 @@ def score_toxicity(rows: DataFrame, network: Network, key: str = "doc_id", text:
     model = rows.sparkSession.sparkContext.broadcast(network)
 
     def make():
+        drop_tables()
         scorer = Scorer(model.value)
         return lambda texts: {"score": scorer.scores(texts)}
 
-    return map_texts(rows, text, [key], "score double", make)
+    return map_texts(rows, text, [key] if isinstance(key, str) else key, "score double", make)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ its merge loop:
   longer token, the token before it and the token count there.  A transition
   is annotated with the tokens it adds (possibly negative: a merge can take
   back an earlier cut), so the annotations along a word sum to its token
-  count.  Transitions are compiled when first met and kept in dense tables,
+  count.  Transitions are compiled when first met and kept in hash tables,
   which all words of a slice then walk in step.
 
 BPE codes any run of its own output back to the same run, so the last token
@@ -28,11 +28,14 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Sequence
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
+from costforest.llm.batches import keep_tables
+
 SAFE = 0x250
 BLANK, LETTER, NUMBER, OTHER, QUOTE, SHORT, NEEDS_E, NEEDS_L, LETTER_E, TAIL = range(10)
 CLASSES = 10
@@ -40,8 +43,8 @@ IN_BLANK, IN_LETTERS, IN_NUMBER, IN_OTHER, AT_QUOTE, WANT_E, WANT_L, CLOSED = ra
 #: Outputs of the word splitter.
 HERE, BEFORE = 1, 2
 CHUNK = 128
-#: Table cells above which the compiled transitions are dropped and built anew.
-MAX_CELLS = 1 << 25
+#: States above which the compiled transitions are dropped and built anew (about 100 MB).
+MAX_STATES = 1 << 18
 
 
 def _splitter() -> tuple[np.ndarray, np.ndarray]:
@@ -173,6 +176,42 @@ class Merges:
                 b_until, b = b_born, self.halves[b][0]
 
 
+class Transitions:
+    """Target and gain of the transitions met so far, found for many cells at once.
+
+    A hash table: a transducer uses about one in fifty cells of its full table.
+    """
+
+    def __init__(self, slots: int = 1 << 12):
+        self.used = 0
+        self.cells = np.full(slots, -1, np.int64)
+        self.to, self.gain = np.zeros(slots, np.int32), np.zeros(slots, np.int8)
+
+    def find(self, cells: np.ndarray) -> np.ndarray:
+        """Slot of each cell; an empty one if its transition is not known."""
+        last = len(self.cells) - 1
+        at = (cells * 0x9E3779B1 >> 16) & last
+        held = self.cells[at]
+        wrong = np.flatnonzero((held != cells) & (held >= 0))
+        while len(wrong):
+            at[wrong] = (at[wrong] + 1) & last
+            held = self.cells[at[wrong]]
+            wrong = wrong[(held != cells[wrong]) & (held >= 0)]
+        return at
+
+    def add(self, cell: int, to: int, gain: int) -> None:
+        if 4 * self.used > len(self.cells):
+            old, full = (self.cells, self.to, self.gain), self.cells >= 0
+            self.__init__(2 * len(self.cells))
+            for c, t, g in zip(*(x[full].tolist() for x in old)):
+                self.add(c, t, g)
+        at = (cell * 0x9E3779B1 >> 16) & (len(self.cells) - 1)
+        while self.cells[at] >= 0:
+            at = (at + 1) & (len(self.cells) - 1)
+        self.cells[at], self.to[at], self.gain[at] = cell, to, gain
+        self.used += 1
+
+
 class MergeTransducer:
     """Token counts and last tokens of words over a fixed byte alphabet."""
 
@@ -183,28 +222,19 @@ class MergeTransducer:
         self.reset()
 
     def reset(self) -> None:
-        w = len(self.alphabet)
-        self.states = {((0, -1, 0),): 0}
+        # What a state knows: triples of trie node, token before it and token count, as bytes to save memory.
+        self.states = {array("i", (0, -1, 0)).tobytes(): 0}
         self.entries = list(self.states)
         self.last = np.full(1024, -1, np.int32)
-        # Mid-word and word-end transitions; a cell holds next state (or last token) and gain.
-        self.go, self.gain = np.full(1024 * w, -1, np.int32), np.zeros(1024 * w, np.int8)
-        self.end, self.end_gain = np.full(1024 * w, -1, np.int32), np.zeros(1024 * w, np.int8)
-
-    def _grow(self) -> None:
-        self.last = np.concatenate([self.last, np.full_like(self.last, -1)])
-        for name in ("go", "end"):
-            old = getattr(self, name)
-            setattr(self, name, np.concatenate([old, np.full_like(old, -1)]))
-        for name in ("gain", "end_gain"):
-            old = getattr(self, name)
-            setattr(self, name, np.concatenate([old, np.zeros_like(old)]))
+        # Within a word to the next state, at its end to its last token.
+        self.go, self.end = Transitions(), Transitions()
 
     def _compile(self, cell: int, ends: bool) -> None:
         """Work out one transition from what its state knows of the prefix."""
         state, column = divmod(int(cell), len(self.alphabet))
         byte, m, found, grown = self.alphabet[column], self.merges, None, []
-        for node, before, count in self.entries[state]:
+        known = iter(array("i", self.entries[state]))
+        for node, before, count in zip(known, known, known):
             to = m.children[node].get(byte)
             if to is None:
                 continue
@@ -215,29 +245,31 @@ class MergeTransducer:
                 found = token, count + 1
         token, count = found
         if ends:
-            self.end[cell], self.end_gain[cell] = token, count
+            self.end.add(cell, token, count)
             return
-        key = *((n, b, c - count) for n, b, c in grown), (0, token, 0)
+        key = array("i", [*chain.from_iterable((n, b, c - count) for n, b, c in grown), 0, token, 0]).tobytes()
         if key not in self.states:
             self.states[key] = len(self.entries)
             self.entries.append(key)
             if len(self.entries) > len(self.last):
-                self._grow()
+                self.last = np.concatenate([self.last, np.full_like(self.last, -1)])
             self.last[self.states[key]] = token
-        self.go[cell], self.gain[cell] = self.states[key], count
+        self.go.add(cell, self.states[key], count)
 
-    def _look(self, cells: np.ndarray, ends: bool) -> np.ndarray:
-        to = (self.end if ends else self.go)[cells]
-        missing = to < 0
+    def _look(self, cells: np.ndarray, ends: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Target and gain of each cell's transition; new ones are compiled first."""
+        table = self.end if ends else self.go
+        at = table.find(cells)
+        missing = table.cells[at] < 0
         if missing.any():
-            for cell in np.unique(cells[missing]):
+            for cell in np.unique(cells[missing]).tolist():
                 self._compile(cell, ends)
-            to = (self.end if ends else self.go)[cells]
-        return to
+            at = table.find(cells)
+        return table.to[at], table.gain[at]
 
     def run(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tokens: np.ndarray | None) -> np.ndarray:
         """Token count of each word; ``tokens`` gets the last token at every byte."""
-        if len(self.go) > MAX_CELLS:
+        if len(self.states) > MAX_STATES:
             self.reset()
         w = len(self.alphabet)
         order = np.argsort(-np.minimum(lengths, 32000).astype(np.int16), kind="stable")
@@ -250,13 +282,13 @@ class MergeTransducer:
             n, more = live[t], live[t + 1]
             cells = state[:n] * w + self.columns[data[at[:n] + t]]
             if more < n:
-                last = self._look(cells[more:], True)
-                counts[more:n] += self.end_gain[cells[more:]]
+                last, gain = self._look(cells[more:], True)
+                counts[more:n] += gain
                 if tokens is not None:
                     tokens[at[more:n] + t] = last
             if more:
-                to = self._look(cells[:more], False)
-                counts[:more] += self.gain[cells[:more]]
+                to, gain = self._look(cells[:more], False)
+                counts[:more] += gain
                 state[:more] = to
                 if tokens is not None:
                     tokens[at[:more] + t] = self.last[to]
@@ -382,10 +414,9 @@ class WordTokenizer:
         return np.split(ids.astype(np.uint32), np.cumsum(per_text)[:-1])
 
 
-@lru_cache(maxsize=1)
 def load(spec: str) -> WordTokenizer:
     """The compiled tokenizer; kept by the process, so later tasks reuse its transitions."""
-    return WordTokenizer(spec)
+    return keep_tables(spec, lambda: WordTokenizer(spec))
 
 
 def read_spec(path: str | None = None) -> str:
