@@ -23,7 +23,8 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity network accepts."""
     network = toxicity.fit(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet")))
-    return toxicity.score_toxicity(_whole_rows(docs), network, "row").filter("score < 0.5").select("row.*")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"), "text")
+    return toxicity.score_toxicity(rows, network, ["rest", "text"]).filter("score < 0.5").select("rest.*", "text").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
