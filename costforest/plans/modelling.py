@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costforest.operators.features import (
-    FEATURES, category_counts, dictionary_table, encoding_report, fit_encoding, index_stage,
-    one_hot_slots)
+    FEATURES, category_counts, encoding_report, fit_encoding, one_hot_slots)
 from costforest.operators.forest import (
     PREDICTION, ForestSettings, fit_model, importance_table, load_model, save_model,
     tree_summary)
 from costforest.operators.metrics import regression_metrics
+from costforest.operators.ranking import rank_in_groups
 from costforest.operators.splits import SPLIT, fold_of, keyed_split, random_split
 from costforest.plans.inputs import spec_of, training_lines, training_state, valid_training
 from costforest.plans.sql_parts import lines_ctes, md5_hash, valid_ctes
@@ -31,17 +31,13 @@ from costforest.session import materialize, work_path
 def index_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency-ordered dictionary of the raw categorical values.
 
-    Values are indexed exactly as written (no trimming or case change);
-    nulls are not counted.
+    Values are indexed exactly as written (no trimming or case change), so there
+    may be many; they are counted and ranked on the executors.  Nulls are not counted.
     """
     spec = spec_of(spark, folder)
-    lines = training_lines(spark, folder, spec)
-    cats = list(spec.categorical)
-    model = index_stage(cats, spec, "keep").fit(lines)
-    labels = dictionary_table(spark, model, cats)
-    counts = category_counts(lines, cats)
-    return labels.join(counts, ["column_name", "category"]).select(
-        "column_name", "category", "index", F.col("n").cast("bigint"))
+    counts = category_counts(training_lines(spark, folder, spec), spec.categorical)
+    return rank_in_groups(counts, "column_name", [F.desc("n"), F.asc("category")]).select(
+        "column_name", "category", "index", "n")
 
 
 def fit_feature_encoding(spark: SparkSession, folder: str) -> DataFrame:

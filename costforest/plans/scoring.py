@@ -75,14 +75,15 @@ def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
                        f"{out}/predictions", f"{out}/rejected")
 
 
-def train_then_predict(spark: SparkSession, folder: str) -> DataFrame:
+def train_then_predict(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train and evaluate, then score the scoring files with that model.
 
     Training writes its metrics table and saves the model; scoring loads
-    the saved model from storage.
+    the saved model from storage.  ``model``, ``metrics``, ``predictions`` and
+    ``rejected`` go below ``out``, by default a new work folder.
     """
     spec = spec_of(spark, folder)
-    base = work_path(spark, "train_then_predict")
+    base = out or work_path(spark, "train_then_predict")
     train_and_evaluate(valid_training(spark, folder, spec), spec,
                        f"{base}/model", f"{base}/metrics")
     return score_files(spark, f"{base}/model", table(spark, folder, "landing_files"),

@@ -11,6 +11,8 @@ Scoring loads the pipeline saved by ``train_evaluate`` once per query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -22,7 +24,7 @@ from costforest.functions.timefmt import utc_hour_start
 from costforest.operators.features import FEATURES
 from costforest.operators.forest import PREDICTION, forest_of, load_model, save_model
 from costforest.operators.messages import classify_messages
-from costforest.operators.sequence import previous_row, running_max_before
+from costforest.operators.sequence import running_max_before
 from costforest.operators.splits import SPLIT, keyed_split
 from costforest.plans.inputs import spec_of, training_state, valid_training
 from costforest.plans.messaging import MESSAGE_FIELDS_CTE, scoring_payloads, topic_lines
@@ -33,6 +35,7 @@ from costforest.plans.training import trained_model
 from costforest.session import work_path
 from costforest.sources.messages import folder_stream, portions_in_order, publish
 from costforest.sources.tables import read_if_present, source_state, table
+from costforest.streaming.retries import KEPT, RetryFilter
 from costforest.streaming.scoring import (
     DEAD_LETTER, DOCUMENTS, SCORED, SNAPSHOT, DOCUMENT_FIELDS, ScoringWriter,
     read_output, run_available, run_interrupted)
@@ -237,15 +240,18 @@ def apply_chain(df: DataFrame, transformers) -> DataFrame:
 MESSAGE_LOG = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
 
-def message_log(spark: SparkSession, stream: DataFrame, name: str, schema: str) -> DataFrame:
+def message_log(spark: SparkSession, stream: DataFrame, name: str, schema: str,
+                summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
     """Run a stream to its end into a log of small rows, and read the log.
 
+    ``summarise`` turns each micro-batch into the rows to store.
+
     Comparing a message with earlier ones of its partition is left to the
     reader of the log, so it does not depend on the order of arrival, and a
     partition with most of the messages is shared out by ranges of offsets.
     """
     folders = BatchFolders(work_path(spark, name))
-    run_available(stream, lambda df, i: folders.write("log", df, i), folders.path("_checkpoint"))
+    run_available(stream, lambda df, i: folders.write("log", summarise(df), i), folders.path("_checkpoint"))
     return folders.read(spark, "log", schema).drop("batch_id")
 
 
@@ -268,14 +274,15 @@ def messages_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_retries(spark: SparkSession, folder: str,
                           window_ms: int = RETRY_WINDOW_MS) -> DataFrame:
     """The stream without producer retries (same payload as the previous
-    message of the partition, 0 to 15 minutes later)."""
-    stream = topic_stream(spark, folder).select(
-        "topic", "partition", "offset", "timestamp", F.sha2("value", 256).alias("digest"))
-    seen = message_log(spark, stream, "stream_dedupe_retries", f"{MESSAGE_LOG}, digest STRING")
-    pairs = previous_row(seen, ["topic", "partition"], "offset", ["timestamp", "digest"])
-    gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    retry = (F.col("digest") == F.col("prev_digest")) & gap.between(0, window_ms * 1000)
-    return pairs.filter(~F.coalesce(retry, F.lit(False))).select("partition", "offset", "timestamp")
+    message of the partition, 0 to 15 minutes later).
+
+    The topic arrives in portions, so that chains of retries also cross from one
+    micro-batch to the next.
+    """
+    out = work_path(spark, "stream_dedupe_retries")
+    for _ in portions_in_order(table(spark, folder, "expense_messages"), f"{out}/_topic"):
+        run_available(folder_stream(spark, f"{out}/_topic"), RetryFilter(out, window_ms), f"{out}/_checkpoint")
+    return read_output(spark, out, KEPT, MESSAGE_LOG).select("partition", "offset", "timestamp")
 
 
 def model_drift_by_week(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,9 +21,13 @@ MESSAGE_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
-                 starting_offsets: str = "earliest",
+                 starting_offsets: str = "latest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to a Kafka topic as a stream (requires the Kafka connector)."""
+    """Subscribe to a Kafka topic as a stream (requires the Kafka connector).
+
+    A first start takes new messages only, unless ``starting_offsets`` says
+    otherwise; a restart goes on from its checkpoint.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)

@@ -6,10 +6,10 @@ micro-batch:
 
 1. parses and classifies every message once (the batch is persisted for
    the writes below and released at the end);
-2. scores the valid messages and writes them, replacing any earlier
+2. writes the invalid ones to a dead-letter output with their reason, so
+   a bad message never stops the query; a batch without valid ones ends here;
+3. scores the valid messages and writes them, replacing any earlier
    attempt of the same batch id;
-3. writes the invalid ones to a dead-letter output with their reason, so
-   a bad message never stops the query;
 4. writes one JSON document per scored message (JSON Lines, or a document
    store connector keyed by the message identity);
 5. keeps a CSV snapshot of the latest non-empty batch;
@@ -78,26 +78,26 @@ class ScoringWriter:
                 F.count(F.lit(1)).alias("n_messages"),
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("n_scored")).first()
             n_messages, n_scored = int(counts["n_messages"]), int(counts["n_scored"])
-            if n_messages == 0:
-                # An empty batch writes nothing at all.
-                return
-            scored = score_messages(self.model, classified, self.spec, self.keep)
-            scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                self.out.write(SCORED, scored, batch_id)
+            if n_messages > n_scored:
                 rejected = classified.filter(F.col("reason").isNotNull()).select(
                     *self.keep, "reason",
                     F.when(~F.col("reason").isin("null_value", "bad_utf8"), F.col("payload"))
                     .alias("payload"))
                 self.out.write(DEAD_LETTER, rejected, batch_id)
+            if n_scored == 0:
+                # Without a valid message the earlier documents, snapshot and log stay as they are.
+                return
+            scored = score_messages(self.model, classified, self.spec, self.keep)
+            scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                self.out.write(SCORED, scored, batch_id)
                 write_documents(scored, self.out.path(DOCUMENTS), batch_id, DOCUMENT_FIELDS,
                                 self.keep, self.documents_format, self.documents_options)
-                wrote = self.snapshot and n_scored > 0
-                if wrote:
+                if self.snapshot:
                     replace_snapshot(scored.select(*SNAPSHOT_FIELDS), self.out.path(SNAPSHOT))
             finally:
                 scored.unpersist()
-            self._log(spark, batch_id, n_messages, n_scored, wrote)
+            self._log(spark, batch_id, n_messages, n_scored, self.snapshot)
         finally:
             classified.unpersist()
 
@@ -128,8 +128,7 @@ def score_continuously(stream: DataFrame, model_path: str, spec: ExpenseSpec, ou
     Returns the running query.  New messages are taken up ``every`` so often; a
     quiet stream leaves the query waiting.  A restart with the same checkpoint
     goes on where the last run ended.  What a first start takes is up to the
-    stream: open it with ``kafka_stream(..., starting_offsets="latest")`` for
-    new messages only.  ``writing`` are further arguments of ``ScoringWriter``.
+    stream: ``kafka_stream`` gives new messages only.  ``writing`` are further arguments of ``ScoringWriter``.
     """
     writer = ScoringWriter(load_model(model_path), spec, out_root, **writing)
     return (stream.writeStream.foreachBatch(writer)

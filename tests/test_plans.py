@@ -33,10 +33,10 @@ def test_scoring_adds_no_exchange_and_no_python(spark, sf001):
 
 
 def test_validation_prunes_region_and_pushes_zone_filter(spark, sf001):
-    plan = _plan(valid_training(spark, sf001))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    # A scan may take several lines: filters show the white space that fields are trimmed of.
+    scans = _plan(valid_training(spark, sf001)).split("FileScan parquet")[1:]
     rows_scan = next(s for s in scans if "expense_rows" in s)
-    assert "region" not in rows_scan.split("ReadSchema")[1]
+    assert "region" not in rows_scan.split("ReadSchema")[1].splitlines()[0]
     files_scan = next(s for s in scans if "landing_files" in s)
     assert "EqualTo(zone,landing)" in files_scan
 

@@ -56,8 +56,9 @@ def test_weekly_drift_covers_all_valid_messages(spark, sf001):
 
 def test_empty_topic_gives_empty_results(spark, sf001):
     folder = work_path(spark, "empty_topic").removeprefix("file:")
-    shutil.copytree(sf001, folder, ignore=lambda _, names: [n for n in names if n[:-8] not in (
-        "landing_files", "expense_rows", "column_spec")])
+    os.makedirs(folder)
+    for name in ("landing_files", "expense_rows", "column_spec"):
+        shutil.copyfile(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet")
     table(spark, sf001, "expense_messages").limit(0).write.parquet(f"{folder}/expense_messages.parquet")
     for job in (streams.stream_predict, streams.latest_batch_snapshot, streams.stream_document_sink,
                 streams.micro_batch_write, streams.messages_per_hour, streams.stream_dedupe_retries):
