@@ -5,20 +5,22 @@ Layout below a table folder:
 * ``data/run_id=<id>/``: the rows one run added;
 * ``files/run_id=<id>/``: the files that run took;
 * ``commits/run_id=<id>/``: one row in one file, written last;
-* ``staging/<id>/``: the file list a run fixed before writing.
+* ``staging/<id>/``: the file list a run fixed before writing;
+* ``withdrawn/run_id=<id>/``: files taken back out, in one file.
 
 A run is committed once its ``commits`` row exists.  That is a single file, so
 it appears at once or not at all, however many files the list takes.  Readers
 take only what committed runs wrote, so a run stopped anywhere before that
 leaves nothing visible; the next run sees those files as new and
 takes them under a fresh run id.  Nothing is deleted or rewritten, and a
-run with no new file writes nothing.
+run with no new file writes nothing.  Readers and later runs skip withdrawn
+files, so their rows are out of the table from that moment on.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +59,16 @@ class IncrementalTable:
         if runs is None or data is None:
             return self.spark.createDataFrame([], self.empty_schema)
         cols = [c for c in data.columns if c != "run_id"]
-        return data.join(runs, "run_id", "left_semi").select(*cols)
+        return data.join(runs, "run_id", "left_semi").join(self.withdrawn_files(), "file_path", "left_anti").select(*cols)
+
+    def withdrawn_files(self) -> DataFrame:
+        files = read_if_present(self.spark, f"{self.path}/withdrawn")
+        return self.spark.createDataFrame([], "file_path STRING") if files is None else files.select("file_path")
+
+    def withdraw(self, files: Sequence[str]) -> None:
+        """Take files back out and keep them out; unknown and repeated ones change nothing more."""
+        self.spark.createDataFrame([(f,) for f in files], "file_path STRING").coalesce(1) \
+            .write.parquet(f"{self.path}/withdrawn/run_id={uuid.uuid4().hex}")
 
     def run(self, candidates: DataFrame,
             build: Callable[[DataFrame], DataFrame]) -> int:
@@ -66,8 +77,9 @@ class IncrementalTable:
         ``candidates`` has a ``file_path`` column; ``build`` maps the fixed
         list of new files to the rows to append.
         """
-        new_files = candidates.select("file_path").distinct().join(
-            self.committed_files(), "file_path", "left_anti")
+        new_files = (candidates.select("file_path").distinct()
+                     .join(self.committed_files(), "file_path", "left_anti")
+                     .join(self.withdrawn_files(), "file_path", "left_anti"))
         if new_files.isEmpty():
             return 0
         run_id = uuid.uuid4().hex

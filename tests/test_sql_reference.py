@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from costforest.plans import ingestion, messaging, modelling, reports, scoring, streams
+from costforest.plans import ingestion, messaging, modelling, repairs, reports, scoring, streams, withdrawal
 
 from sql_check import compare, data_folder
 
@@ -25,6 +25,8 @@ CASES = [
     (ingestion.dedupe_training_records, ingestion.DEDUPE_TRAINING_RECORDS_SQL),
     (ingestion.cast_columns, ingestion.CAST_COLUMNS_SQL),
     (ingestion.drop_columns, ingestion.DROP_COLUMNS_SQL),
+    (repairs.repair_training_rows, repairs.REPAIR_TRAINING_ROWS_SQL),
+    (withdrawal.withdraw_landing_files, withdrawal.WITHDRAW_LANDING_FILES_SQL),
     (reports.smoker_uplift_by_age_band, reports.SMOKER_UPLIFT_BY_AGE_BAND_SQL),
     (reports.top_expense_records, reports.TOP_EXPENSE_RECORDS_SQL),
     (reports.bmi_histogram, reports.BMI_HISTOGRAM_SQL),
