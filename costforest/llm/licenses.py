@@ -1,8 +1,9 @@
 """Find license mentions in texts by ordered signature rules.
 
 Every license has a name pattern and identifiers; ``RULES`` states each in the
-forms in which licenses are cited: a machine-readable tag, a link, a grant
-("released under ...") and the bare name.  ``NOTICES`` adds the standard
+forms in which licenses are cited: an identifier in a statement (``"license":
+"MIT"``, "licensed under MIT or Apache-2.0"), a link, a grant ("released under
+...") and the bare name.  ``NOTICES`` adds the standard
 notices and sentences of the licenses' own wording, which need no name.  A rule
 runs only on texts that contain its keyword.  Where detections overlap, one that lies inside another
 of higher priority (or of the same priority and greater length) is dropped.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +25,44 @@ from costforest.llm.batches import map_texts
 
 #: Phrases that settle a license by themselves, wherever their words stand consecutively.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Label, keywords of which any mention contains one, name, tag, and path in a link.
+#: What GNU notices say between a license's name and its version.
+PUBLISHED = "(?: as published by the free software foundation(?: inc)?)?(?: either)?"
+#: Follows a name that stands for the license in any version, where none is given.
+ANY_VERSION = f"(?!{PUBLISHED}(?: ?version| ?v)? ?[0-9])"
+#: Label, keywords of which any mention contains one, name, identifier, and path in a link.
 LICENSES = [
     ("mit", "mit", "(?:the )?mit(?: expat)? licen[sc]e", "mit", "licenses mit"),
     ("mit-0", "mit", "mit no attribution", "mit 0", "licenses mit 0"),
-    ("apache-1.1", "apache", "apache software licen[sc]e(?: version| v)? ?1 1", "apache 1 1", "licenses license 1 1"),
-    ("apache-2", "apache", "apache(?: software)? licen[sc]e(?: version| v)? ?2(?: 0)?", "apache 2 0", "licenses license 2 0"),
-    ("bsd-1-clause", "bsd", "(?:1|one) clause bsd", "bsd 1 clause", "licenses bsd 1 clause"),
-    ("bsd-2-clause", "bsd", "(?:(?:2|two) clause|simplified|freebsd) bsd", "bsd 2 clause", "licenses bsd 2 clause"),
-    ("bsd-3-clause", "bsd", "(?:(?:3|three) clause|new|modified|revised) bsd", "bsd 3 clause", "licenses bsd 3 clause"),
-    ("bsd-4-clause", "bsd", "(?:(?:4|four) clause|original) bsd", "bsd 4 clause", "licenses bsd 4 clause"),
+    ("apache-1.1", "apache", "apache software licen[sc]e(?: ?version| ?v)? ?1 1", "apache 1 1", "licenses license 1 1"),
+    ("apache-2", "apache", "apache(?: software)? licen[sc]e(?: ?version| ?v)? ?2(?: 0)?", "apache 2 0", "licenses license 2 0"),
+    ("bsd-1-clause", "bsd", "(?:(?:1|one) clause bsd(?: licen[sc]e)?|bsd(?: licen[sc]e)? (?:1|one) clause(?: licen[sc]e)?)", "bsd 1 clause", "licenses bsd 1 clause"),
+    ("bsd-2-clause", "bsd", "(?:(?:(?:2|two) clause|simplified|freebsd) bsd(?: licen[sc]e)?|bsd(?: licen[sc]e)? (?:2|two) clause(?: licen[sc]e)?)", "bsd 2 clause", "licenses bsd 2 clause"),
+    ("bsd-3-clause", "bsd", "(?:(?:(?:3|three) clause|new|modified|revised) bsd(?: licen[sc]e)?|bsd(?: licen[sc]e)? (?:3|three) clause(?: licen[sc]e)?)", "bsd 3 clause", "licenses bsd 3 clause"),
+    ("bsd-4-clause", "bsd", "(?:(?:(?:4|four) clause|original) bsd(?: licen[sc]e)?|bsd(?: licen[sc]e)? (?:4|four) clause(?: licen[sc]e)?)", "bsd 4 clause", "licenses bsd 4 clause"),
     ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)", "0bsd", "licenses 0bsd"),
-    ("gpl-1", "gpl|general public", "(?:gnu general public licen[sc]e|gnu gpl|gpl)(?: version| v)? ?1(?: 0)?", "gpl 1 0(?: only| or later)?", "licenses gpl 1 0"),
-    ("gpl-2", "gpl|general public", "(?:gnu general public licen[sc]e|gnu gpl|gpl)(?: version| v)? ?2(?: 0)?", "gpl 2 0(?: only| or later)?", "licenses gpl 2 0"),
-    ("gpl-3", "gpl|general public", "(?:gnu general public licen[sc]e|gnu gpl|gpl)(?: version| v)? ?3(?: 0)?", "gpl 3 0(?: only| or later)?", "licenses gpl 3 0"),
-    ("lgpl-2", "lgpl|library general|lesser general", "(?:gnu library general public licen[sc]e|lgpl)(?: version| v)? ?2(?: 0)?", "lgpl 2 0(?: only| or later)?", "licenses lgpl 2 0"),
-    ("lgpl-2.1", "lgpl|library general|lesser general", "(?:gnu lesser general public licen[sc]e|lgpl)(?: version| v)? ?2 1", "lgpl 2 1(?: only| or later)?", "licenses lgpl 2 1"),
-    ("lgpl-3", "lgpl|library general|lesser general", "(?:gnu lesser general public licen[sc]e|lgpl)(?: version| v)? ?3(?: 0)?", "lgpl 3 0(?: only| or later)?", "licenses lgpl 3 0"),
-    ("agpl-3", "agpl|affero", "(?:gnu affero general public licen[sc]e|agpl)(?: version| v)? ?3(?: 0)?", "agpl 3 0(?: only| or later)?", "licenses agpl 3 0"),
-    ("gfdl-1.2", "free", "gnu free documentation licen[sc]e(?: version| v)? ?1 2", "gfdl 1 2(?: only| or later)?", "licenses fdl 1 2"),
-    ("gfdl-1.3", "free", "gnu free documentation licen[sc]e(?: version| v)? ?1 3", "gfdl 1 3(?: only| or later)?", "licenses fdl 1 3"),
-    ("mpl-1.1", "mpl|mozilla", "(?:mozilla public licen[sc]e|mpl)(?: version| v)? ?1 1", "mpl 1 1", "mpl 1 1"),
-    ("mpl-2", "mpl|mozilla", "(?:mozilla public licen[sc]e|mpl)(?: version| v)? ?2(?: 0)?", "mpl 2 0", "mpl 2 0"),
-    ("epl-1", "epl|eclipse", "(?:eclipse public licen[sc]e|epl)(?: version| v)? ?1(?: 0)?", "epl 1 0", "legal epl v10"),
-    ("epl-2", "epl|eclipse", "(?:eclipse public licen[sc]e|epl)(?: version| v)? ?2(?: 0)?", "epl 2 0", "legal epl 2 0"),
-    ("cddl-1", "cddl|common development", "(?:common development and distribution licen[sc]e|cddl)(?: version| v)? ?1(?: 0)?", "cddl 1 0", "licenses cddl 1 0"),
-    ("cpl-1", "common", "common public licen[sc]e(?: version| v)? ?1(?: 0)?", "cpl 1 0", "licenses cpl 1 0"),
-    ("eupl-1.1", "eupl|european union", "(?:european union public licen[sc]e|eupl)(?: version| v)? ?1 1", "eupl 1 1", "eupl 1 1"),
-    ("eupl-1.2", "eupl|european union", "(?:european union public licen[sc]e|eupl)(?: version| v)? ?1 2", "eupl 1 2", "eupl 1 2"),
+    ("bsd", "bsd", "bsd(?: style)? licen[sc]e", "bsd", "licenses bsd"),
+    ("apache", "apache", f"apache(?: software)? licen[sc]e{ANY_VERSION}", f"apache{ANY_VERSION}", "apache org licenses html"),
+    ("gpl", "gpl|general public", f"(?:gnu general public licen[sc]e|gnu gpl|gpl){ANY_VERSION}", f"gpl{ANY_VERSION}", "licenses gpl html"),
+    ("lgpl", "lgpl|library general|lesser general", f"(?:gnu (?:library|lesser) general public licen[sc]e|lgpl){ANY_VERSION}", f"lgpl{ANY_VERSION}",
+     "licenses lgpl html"),
+    ("agpl", "agpl|affero", f"(?:gnu affero general public licen[sc]e|agpl){ANY_VERSION}", f"agpl{ANY_VERSION}", "licenses agpl html"),
+    ("gpl-1", "gpl|general public", "(?:gnu general public licen[sc]e|gnu gpl|gpl)(?: ?version| ?v)? ?1(?: 0)?", "gpl 1 0(?: only| or later)?", "licenses gpl 1 0"),
+    ("gpl-2", "gpl|general public", "(?:gnu general public licen[sc]e|gnu gpl|gpl)(?: ?version| ?v)? ?2(?: 0)?", "gpl 2 0(?: only| or later)?", "licenses gpl 2 0"),
+    ("gpl-3", "gpl|general public", "(?:gnu general public licen[sc]e|gnu gpl|gpl)(?: ?version| ?v)? ?3(?: 0)?", "gpl 3 0(?: only| or later)?", "licenses gpl 3 0"),
+    ("lgpl-2", "lgpl|library general|lesser general", "(?:gnu library general public licen[sc]e|lgpl)(?: ?version| ?v)? ?2(?: 0)?", "lgpl 2 0(?: only| or later)?", "licenses lgpl 2 0"),
+    ("lgpl-2.1", "lgpl|library general|lesser general", "(?:gnu lesser general public licen[sc]e|lgpl)(?: ?version| ?v)? ?2 1", "lgpl 2 1(?: only| or later)?", "licenses lgpl 2 1"),
+    ("lgpl-3", "lgpl|library general|lesser general", "(?:gnu lesser general public licen[sc]e|lgpl)(?: ?version| ?v)? ?3(?: 0)?", "lgpl 3 0(?: only| or later)?", "licenses lgpl 3 0"),
+    ("agpl-3", "agpl|affero", "(?:gnu affero general public licen[sc]e|agpl)(?: ?version| ?v)? ?3(?: 0)?", "agpl 3 0(?: only| or later)?", "licenses agpl 3 0"),
+    ("gfdl-1.2", "free", "gnu free documentation licen[sc]e(?: ?version| ?v)? ?1 2", "gfdl 1 2(?: only| or later)?", "licenses fdl 1 2"),
+    ("gfdl-1.3", "free", "gnu free documentation licen[sc]e(?: ?version| ?v)? ?1 3", "gfdl 1 3(?: only| or later)?", "licenses fdl 1 3"),
+    ("mpl-1.1", "mpl|mozilla", "(?:mozilla public licen[sc]e|mpl)(?: ?version| ?v)? ?1 1", "mpl 1 1", "mpl 1 1"),
+    ("mpl-2", "mpl|mozilla", "(?:mozilla public licen[sc]e|mpl)(?: ?version| ?v)? ?2(?: 0)?", "mpl 2 0", "mpl 2 0"),
+    ("epl-1", "epl|eclipse", "(?:eclipse public licen[sc]e|epl)(?: ?version| ?v)? ?1(?: 0)?", "epl 1 0", "legal epl v10"),
+    ("epl-2", "epl|eclipse", "(?:eclipse public licen[sc]e|epl)(?: ?version| ?v)? ?2(?: 0)?", "epl 2 0", "legal epl 2 0"),
+    ("cddl-1", "cddl|common development", "(?:common development and distribution licen[sc]e|cddl)(?: ?version| ?v)? ?1(?: 0)?", "cddl 1 0", "licenses cddl 1 0"),
+    ("cpl-1", "common", "common public licen[sc]e(?: ?version| ?v)? ?1(?: 0)?", "cpl 1 0", "licenses cpl 1 0"),
+    ("eupl-1.1", "eupl|european union", "(?:european union public licen[sc]e|eupl)(?: ?version| ?v)? ?1 1", "eupl 1 1", "eupl 1 1"),
+    ("eupl-1.2", "eupl|european union", "(?:european union public licen[sc]e|eupl)(?: ?version| ?v)? ?1 2", "eupl 1 2", "eupl 1 2"),
     ("cc0", "cc0", "(?:creative commons zero|cc0)(?: 1 0)?(?: universal)?", "cc0 1 0", "publicdomain zero 1 0"),
     ("cc-by", "cc by|cc-by|creative", "(?:cc by|creative commons attribution)(?: [1-4] [05])?(?: international)?", "cc by [1-4] [05]", "licenses by [1-4] [05]"),
     ("cc-by-sa", "cc by|cc-by|creative", "(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])?", "cc by sa [1-4] [05]", "licenses by sa [1-4] [05]"),
@@ -62,51 +74,51 @@ LICENSES = [
     ("unlicense", "unlicense", "the unlicense", "unlicense", "unlicense org"),
     ("isc", "isc", "isc licen[sc]e", "isc", "licenses isc"),
     ("zlib", "zlib", "zlib(?: libpng)? licen[sc]e", "zlib", "licenses zlib"),
-    ("bsl-1", "boost", "boost software licen[sc]e(?: version| v)?(?: ?1(?: 0)?)?", "bsl 1 0", "licenses bsl 1 0"),
+    ("bsl-1", "boost", "boost software licen[sc]e(?: ?version| ?v)?(?: ?1(?: 0)?)?", "bsl 1 0", "licenses bsl 1 0"),
     ("wtfpl", "wtfpl", "wtfpl", "wtfpl", "wtfpl net"),
-    ("artistic-1", "artistic", "artistic licen[sc]e(?: version| v)? ?1(?: 0)?", "artistic 1 0", "licenses artistic license 1 0"),
-    ("artistic-2", "artistic", "artistic licen[sc]e(?: version| v)? ?2(?: 0)?", "artistic 2 0", "licenses artistic license 2 0"),
-    ("ofl-1.1", "font", "(?:sil )?open font licen[sc]e(?: version| v)?(?: ?1 1)?", "ofl 1 1", "licenses ofl 1 1"),
+    ("artistic-1", "artistic", "artistic licen[sc]e(?: ?version| ?v)? ?1(?: 0)?", "artistic 1 0", "licenses artistic license 1 0"),
+    ("artistic-2", "artistic", "artistic licen[sc]e(?: ?version| ?v)? ?2(?: 0)?", "artistic 2 0", "licenses artistic license 2 0"),
+    ("ofl-1.1", "font", "(?:sil )?open font licen[sc]e(?: ?version| ?v)?(?: ?1 1)?", "ofl 1 1", "licenses ofl 1 1"),
     ("odbl-1", "data", "open (?:data commons open )?database licen[sc]e", "odbl 1 0", "licenses odbl 1 0"),
     ("odc-by-1", "data", "open data commons attribution licen[sc]e", "odc by 1 0", "licenses by 1 0"),
     ("pddl-1", "domain", "public domain dedication and licen[sc]e", "pddl 1 0", "licenses pddl 1 0"),
-    ("ogl-3", "government", "open government licen[sc]e(?: version| v)?(?: ?3(?: 0)?)?", "ogl uk 3 0", "open government licence version 3"),
-    ("python-2", "python", "python software foundation licen[sc]e(?: version| v)?(?: ?2)?", "(?:python|psf) 2 0", "licenses python 2 0"),
+    ("ogl-3", "government", "open government licen[sc]e(?: ?version| ?v)?(?: ?3(?: 0)?)?", "ogl uk 3 0", "open government licence version 3"),
+    ("python-2", "python", "python software foundation licen[sc]e(?: ?version| ?v)?(?: ?2)?", "(?:python|psf) 2 0", "licenses python 2 0"),
     ("postgresql", "postgresql", "postgresql licen[sc]e", "postgresql", "licenses postgresql"),
     ("ms-pl", "microsoft", "microsoft public licen[sc]e", "ms pl", "licenses ms pl"),
     ("ms-rl", "microsoft", "microsoft reciprocal licen[sc]e", "ms rl", "licenses ms rl"),
     ("nc-research", "research", "for (?:non ?commercial )?research (?:purposes|use) only", "licenseref research", "licenses research only"),
     ("all-rights-reserved", "reserved", "all rights reserved", "licenseref all rights reserved", "rights reserved html"),
 ]
-#: Form, priority, confidence, keyword of its own and pattern around the name, tag or link.
+GRANT = "(?:licen[sc]ed|released|distributed|published|available|provided|shared) under (?:the )?(?:terms of )?(?:the )?"
+#: Form, priority, confidence, keyword of its own and pattern; identifiers count in a statement only, paths in a link.
 FORMS = [
-    ("tag", 4, 1.0, "spdx", "spdx licen[sc]e identifier {tag}"),
-    ("link", 3, 0.95, "http", "https?[^\\s<>\"']*{link}"),
-    ("grant", 2, 0.9, "under", "(?:licen[sc]ed|released|distributed|published|available|provided|shared) under (?:the )?(?:terms of )?(?:the )?{name}"),
+    ("tag", 4, 1.0, "", "{tag}"),
+    ("link", 3, 0.95, "http", "{link}"),
+    ("grant", 2, 0.9, "under", GRANT + "{name}"),
     ("name", 1, 0.7, "", "{name}"),
 ]
-#: What GNU notices say between a license's name and its version.
-PUBLISHED = "(?: as published by the free software foundation(?: inc)?)?(?: either)? version"
 GRANTED = "permission is hereby granted free of charge to any person obtaining a copy of this software and(?: associated documentation files)?"
-#: Any text up to the next notice of the kind.
-SAME_NOTICE = r"(?:(?!redistribution[\W_]++and[\W_]++use).){0,4000}?"
+#: The rest of a notice: what comes before its last words and before the next notice of the kind.
+SAME_NOTICE = "(?:(?!redistribution and use|possibility of such damage).)*?"
+SAME_GRANT = "(?:(?!hereby granted|furnished to do so).)*+"
 REDISTRIBUTION = ("redistribution and use(?: of this software)? in source and binary forms with or without modification are permitted"
                   " provided that the following conditions are met")
 #: Label, keyword and wording; where one license's words begin another's, the longer match wins.
 NOTICES = [
-    *[(f"{label}-{version.replace(' ', '.')}", "general public", f"(?:gnu {name} public licen[sc]e{PUBLISHED} {version}{end}|version {version}{end}"
+    *[(f"{label}-{version.replace(' ', '.')}", "general public", f"(?:gnu {name} public licen[sc]e{PUBLISHED} version {version}{end}|version {version}{end}"
        f"(?: or(?: at your option)? any later version)? of the gnu {name} public licen[sc]e)")
       for label, name, version, end in [("gpl", "general", "1", "(?: 0)?"), ("gpl", "general", "2", "(?: 0)?"), ("gpl", "general", "3", "(?: 0)?"),
                                         ("lgpl", "(?:library|lesser) general", "2", "(?: 0)?"), ("lgpl", "(?:library|lesser) general", "2 1", ""),
                                         ("lgpl", "lesser general", "3", "(?: 0)?"), ("agpl", "affero general", "3", "(?: 0)?")]],
-    *[(f"gfdl-1.{n}", "free documentation", f"gnu free documentation licen[sc]e{PUBLISHED} 1 {n}") for n in (2, 3)],
+    *[(f"gfdl-1.{n}", "free documentation", f"gnu free documentation licen[sc]e{PUBLISHED} version 1 {n}") for n in (2, 3)],
     ("mit", "hereby granted", GRANTED),
-    ("mit-0", "hereby granted", GRANTED + r".{0,600}?furnished to do so the software is provided as is"),
+    ("mit-0", "hereby granted", GRANTED + SAME_GRANT + "furnished to do so the software is provided as is"),
     ("bsd-2-clause", "redistribution and use", REDISTRIBUTION),
     ("bsd-1-clause", "redistribution and use", REDISTRIBUTION + "(?: 1)? redistributions of source code must retain the above copyright notice"
      " this list of conditions and the following disclaimer this software is provided"),
     ("bsd-3-clause", "redistribution and use", f"{REDISTRIBUTION}{SAME_NOTICE}endorse or promote products"),
-    ("bsd-4-clause", "redistribution and use", f"{REDISTRIBUTION}{SAME_NOTICE}advertising materials mentioning features{SAME_NOTICE}"
+    ("bsd-4-clause", "redistribution and use", f"(?>{REDISTRIBUTION}{SAME_NOTICE}advertising materials mentioning features){SAME_NOTICE}"
      "endorse or promote products derived from this software"),
     ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
      " provided that the above copyright notice"),
@@ -140,6 +152,14 @@ def _pattern(text: str, between: str = r"[\W_]") -> re.Pattern:
     return re.compile(rf"(?<![^\W_])(?:{text})(?![^\W_])", re.DOTALL)
 
 
+#: A link ends where the next one begins.
+LINK = re.compile(r"https?(?:(?!https?:)[^\s<>\"'])*+")
+#: A statement gives one identifier or several, joined by words or signs, as the value of a field or after a grant.
+FIELD = r"licen[sc]es?(?:[\W_]identifier)?[\"']?\s*+[:=](?:[\s\"'(\[{-]*+(?:type|text|name|id)[\"']?\s*+[:=])?"
+IDENTIFIER = r"[\s\"'(\[{-]*+[a-z0-9][a-z0-9.+-]*+"
+JOINED = r"[\"')\]]*+\s*+(?:[,/|]|(?:and|or|with)(?![^\W_]))"
+STATEMENT = re.compile(rf"(?:{FIELD}|{GRANT.replace(' ', r'[\W_]++')}){IDENTIFIER}(?:{JOINED}{IDENTIFIER})*+")
+PLACES = {"link": LINK, "tag": STATEMENT}
 RULES = [Rule(label, form, priority, confidence, (own, keyword) if own else (keyword,),
               _pattern(around.format(name=name, tag=tag, link=link), r"(?:[^\w\s<>\"']|_)" if form == "link" else r"[\W_]"))
          for form, priority, confidence, own, around in FORMS
@@ -157,13 +177,25 @@ def detect(text: str) -> list[tuple[int, int, int, float, str, str]]:
     ``text`` has its letters A to Z in lower case.
     """
     present: dict[str, bool] = {}
+    places: dict[str, list[tuple[int, int]]] = {}
     found = []
     for rule in RULES:
         for k in rule.keywords:
             if k not in present:
                 present[k] = any(PARTED[word].search(text) if word in PARTED else word in text for word in k.split("|"))
-        if all(present[k] for k in rule.keywords):
-            found += [(m.start(), m.end(), rule.priority, rule.confidence, rule.label, rule.form) for m in rule.pattern.finditer(text)]
+        if not all(present[k] for k in rule.keywords):
+            continue
+        if rule.form in PLACES and rule.form not in places:
+            places[rule.form] = [m.span() for m in PLACES[rule.form].finditer(text)]
+        for m in rule.pattern.finditer(text) if places.get(rule.form, True) else ():
+            start, end = m.span()
+            if rule.form in PLACES:
+                # The last place that begins before the match; places do not overlap.
+                begin, past = places[rule.form][max(0, bisect_right(places[rule.form], (start, len(text))) - 1)]
+                if not begin <= start < past:
+                    continue
+                start = begin if rule.form == "link" else start
+            found.append((start, end, rule.priority, rule.confidence, rule.label, rule.form))
     return suppress(found)
 
 
