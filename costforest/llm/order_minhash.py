@@ -1,17 +1,22 @@
 """Document fingerprints that follow the order of the text, by Order MinHash.
 
-A text is read as short pieces of words; ``K`` consecutive pieces are a k-mer,
+A text is read as short pieces, ``K`` of which in a row are a k-mer,
 and the i-th occurrence of a k-mer counts as a k-mer of its own.  Hashes deal
 the k-mers into ``SLOTS`` slots.  Each slot selects the two k-mers of smallest
 hash and hashes them in the order in which they stand in the text, so moved
 passages change a fingerprint as well as replaced ones.
 
+Pieces end at certain characters, and not at a fixed distance from the piece
+before, so an inserted character changes only the piece it stands in, also in
+text without spaces.
+
 Everything here is built from Spark's own column functions.
 """
 
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +24,10 @@ from pyspark.sql import functions as F
 
 K = 3
 SLOTS_LOG2 = 6
-PIECE = r"[^ ]{1,6} *| +"
+#: Characters that end a piece, as do spaces and a length of twelve.  From U+0E00 on, where most scripts
+#: write no spaces between words, every character is a piece.
+ENDS = r"\nbgkpvzBGKPVZ05\x{0E00}-\x{10FFFF}"
+PIECE = rf"[^ {ENDS}]{{0,11}}[^ ] *| +"
 #: A k-mer is one long: its hash above, its place in the text in the low bits.
 PLACE_BITS = 24
 PLACE = (1 << PLACE_BITS) - 1
@@ -103,16 +111,26 @@ def as_text(print_: Column) -> Column:
     return F.array_join(F.transform(print_, lambda x: F.lower(F.hex(x))), ".")
 
 
-def _ranges(rows: DataFrame, key: str) -> Column:
-    """Number of the key range that a row falls in; ranges rise with the key and hold about equally many rows."""
+def _ranges(rows: DataFrame, key: str, tie: str) -> Column:
+    """Number of the range that a row falls in; ranges rise with the key, then with the hash ``tie``, and hold about equally many rows.
+
+    A key on which several quantiles fall has ranges of its own, by hash, as have null keys.
+    """
     edges = rows.agg(F.percentile_approx(key, [i / CELLS for i in range(CELLS + 1)], 10_000)).first()[0] or [0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_cell = max(1, -(-partitions // CELLS))
+    crowded = {e: (n - 1) * per_cell for e, n in Counter(edges).items() if n > 1}
     edges = sorted(set(edges))
-    per_cell = max(1, -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // CELLS))
     bounds = F.array(*[F.lit(e) for e in edges])
     cell = F.least(F.greatest(F.size(F.filter(bounds, lambda e: e <= F.col(key))) - 1, F.lit(0)), F.lit(max(0, len(edges) - 2)))
     low, high = F.get(bounds, cell).cast("double"), F.coalesce(F.get(bounds, cell + 1), F.get(bounds, cell) + 1).cast("double")
-    part = F.floor((F.col(key) - low) / (high - low) * per_cell)
-    return F.coalesce(cell * per_cell + F.least(F.greatest(part, F.lit(0)), F.lit(per_cell - 1)), F.lit(-1)).cast("long")
+    part = F.least(F.greatest(F.floor((F.col(key) - low) / (high - low) * per_cell), F.lit(0)), F.lit(per_cell - 1))
+    apart, splits = F.lit(0), F.when(F.col(key).isNull(), partitions)
+    for e, n in crowded.items():
+        apart = apart + (F.col(key) >= e).cast("int") + (F.col(key) > e).cast("int")
+        splits = splits.when(F.col(key) == e, n)
+    by_hash = F.shiftright((F.shiftright(tie, 32) + (1 << 31)) * splits.otherwise(1), 32)
+    return F.coalesce(((cell * per_cell + part) * (2 * CELLS + 1) + apart).cast("long"), F.lit(-1)) * (1 << 24) + by_hash
 
 
 def with_next(rows: DataFrame, key: str, text: str, columns: list[str]) -> DataFrame:
@@ -120,19 +138,22 @@ def with_next(rows: DataFrame, key: str, text: str, columns: list[str]) -> DataF
 
     Rows are dealt to key ranges, and the first row of each range also goes to
     the range before it, so no range needs the others.  Rows of equal key
-    follow each other by text; null keys come last.
+    follow each other by a hash of the text; null keys come last.
     """
-    dealt = rows.withColumn("range", _ranges(rows, key))
-    firsts = dealt.groupBy("range").agg(F.max(key).alias("first")).orderBy(F.desc("range")).collect()
+    hashed = rows.withColumn("tie", F.xxhash64(text))
+    dealt = hashed.withColumn("range", _ranges(hashed, key, "tie"))
+    firsts = dealt.groupBy("range").agg(F.max(F.struct(key, "tie")).alias("first")).orderBy(F.desc("range")).collect()
     # One row for each range, of which there are about as many as shuffle partitions.
     guests = rows.sparkSession.createDataFrame(
-        [(firsts[i]["first"], firsts[i - 1]["range"]) for i in range(len(firsts))], "guest_key long, guest_range long")
-    visiting = (dealt.join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("guest_key")))
-                .withColumn("range", F.col("guest_range")).drop("guest_key", "guest_range").withColumn("guest", F.lit(True)))
-    order = Window.partitionBy("range").orderBy("guest", F.desc_nulls_last(key), text)
+        [(*firsts[i]["first"], firsts[i - 1]["range"]) for i in range(len(firsts))], "guest_key long, guest_tie long, guest_range long")
+    # Of equal rows one is enough.
+    visiting = (dealt.join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("guest_key")) & (F.col("tie") == F.col("guest_tie")))
+                .groupBy("guest_range").agg(F.first(F.struct(*hashed.columns)).alias("row"))
+                .select("row.*", F.col("guest_range").alias("range"), F.lit(True).alias("guest")))
+    order = Window.partitionBy("range").orderBy("guest", F.desc_nulls_last(key), F.desc("tie"), text)
     both = dealt.withColumn("guest", F.lit(False)).unionByName(visiting)
     return (both.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-            .filter(~F.col("guest")).drop("range", "guest"))
+            .filter(~F.col("guest")).drop("range", "guest", "tie"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
