@@ -30,7 +30,7 @@ from costforest.llm.batches import slices
 
 #: Characters tokenized at once: the ids of a portion wait in memory until they are placed.
 SLICE_CHARS = 1 << 19
-#: Waiting examples among which the heuristic chooses.
+#: Waiting examples among which the heuristic chooses; more wait if they are too short to fill a sequence.
 WINDOW = 512
 
 
@@ -63,7 +63,14 @@ class Packer:
         self.free = list(range(WINDOW))
         self.sequence = 0
 
+    def waiting(self) -> int:
+        """Ids not yet placed."""
+        return int((self.slots[:, 1] - self.slots[:, 0]).sum())
+
     def add(self, example: int, n: int, loss_start: int) -> None:
+        if not self.free:
+            self.free = list(range(len(self.slots), 2 * len(self.slots)))
+            self.slots = np.concatenate([self.slots, np.zeros_like(self.slots)])
         self.slots[self.free.pop()] = 0, n, loss_start, example
 
     def _choose(self, left: np.ndarray) -> tuple[int, int]:
@@ -88,7 +95,7 @@ class Packer:
     def fill(self, last: bool = False) -> Iterator[Piece]:
         """Fill one sequence; when ``last``, no more examples will come."""
         left = self.limits.copy()
-        waiting = int((self.slots[:, 1] - self.slots[:, 0]).sum())
+        waiting = self.waiting()
         if last and waiting < left[0]:
             left[0] = 1 << (waiting.bit_length() - 1)
         offset = 0
@@ -162,7 +169,7 @@ def pack_examples(rows: DataFrame, spec: str, key: str = "doc_id", text: str = "
                 prompts = [p or "" for p in rows_.column("prompt").to_pylist()]
                 heads = tokenizer.ids(prompts) if any(prompts) else [np.zeros(0, np.uint32)] * len(texts)
                 for name, head, body in zip(rows_.column("key").to_pylist(), heads, coded):
-                    while not packer.free:
+                    while not packer.free and packer.waiting() >= limits.tokens:
                         fill()
                     ids = np.concatenate([head, body, [end_id]]).astype("<u4")
                     examples[n] = name, ids, len(ids)
@@ -182,4 +189,6 @@ def pack_examples(rows: DataFrame, spec: str, key: str = "doc_id", text: str = "
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
-    return pack_examples(spark.read.parquet(os.path.join(folder, "documents.parquet")), word_bpe.read_spec())
+    # As many segments as tokens, so that very short texts fill a sequence too.
+    limits = Limits(segments=Limits().tokens)
+    return pack_examples(spark.read.parquet(os.path.join(folder, "documents.parquet")), word_bpe.read_spec(), limits=limits)

@@ -161,7 +161,8 @@ def test_suffix_arrays_and_shards(monkeypatch):
 
 def test_benchmark_passages_equal_a_search_at_every_word(spark, documents, texts):
     rng = random.Random(9)
-    items = {"a": " ".join(texts[62].split()[45:70]), "b": "One, TWO", "c": prose(rng, 30), "d": None, "e": "!?", "f": texts[62]}
+    items = {"a": " ".join(texts[62].split()[45:70]), "b": "One, TWO", "c": prose(rng, 30), "d": None, "e": "!?", "f": texts[62],
+             None: " ".join(texts[61].split()[-14:])}
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
     windows = collections.defaultdict(set)
     for k, t in items.items():
@@ -178,7 +179,7 @@ def test_benchmark_passages_equal_a_search_at_every_word(spark, documents, texts
                         hit |= set(range(i, i + len(p)))
                         found |= names
             assert {i for s in r["spans"] for i in range(s["first"], s["last"])} == hit
-            assert r["items"] == sorted(found) and r["n_words"] == len(w)
+            assert r["items"] == sorted(found - {None}) and r["n_words"] == len(w)
 
 
 def test_chunks_follow_the_content_and_keep_the_first_copy(documents):
