@@ -32,7 +32,7 @@ SUFFIX = 4
 #: Odd factor of the word hashes.
 FACTOR = 0x9E3779B1
 #: Benchmark text searched for in one pass, with tables of a few hundred MB; more is searched in further passes.
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 16 << 20
 
 
 def words_of(text: str | None) -> list[str]:
