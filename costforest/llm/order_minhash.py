@@ -133,12 +133,13 @@ def _ranges(rows: DataFrame, key: str, tie: str) -> Column:
     return F.coalesce(((cell * per_cell + part) * (2 * CELLS + 1) + apart).cast("long"), F.lit(-1)) * (1 << 24) + by_hash
 
 
-def with_next(rows: DataFrame, key: str, text: str, columns: list[str]) -> DataFrame:
+def with_next(rows: DataFrame, key: str, text: str, columns: list[str], computed: dict[str, Column] | None = None) -> DataFrame:
     """Append ``next_<column>`` of the row with the next smaller integer key; after the smallest comes the largest.
 
     Rows are dealt to key ranges, and the first row of each range also goes to
     the range before it, so no range needs the others.  Rows of equal key
-    follow each other by a hash of the text; null keys come last.
+    follow each other by a hash of the text; null keys come last.  ``computed``
+    adds columns, once for each row, that ``columns`` may name.
     """
     hashed = rows.withColumn("tie", F.xxhash64(text))
     dealt = hashed.withColumn("range", _ranges(hashed, key, "tie"))
@@ -151,7 +152,7 @@ def with_next(rows: DataFrame, key: str, text: str, columns: list[str]) -> DataF
                 .groupBy("guest_range").agg(F.first(F.struct(*hashed.columns)).alias("row"))
                 .select("row.*", F.col("guest_range").alias("range"), F.lit(True).alias("guest")))
     order = Window.partitionBy("range").orderBy("guest", F.desc_nulls_last(key), F.desc("tie"), text)
-    both = dealt.withColumn("guest", F.lit(False)).unionByName(visiting)
+    both = dealt.withColumn("guest", F.lit(False)).unionByName(visiting).withColumns(computed or {})
     return (both.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
             .filter(~F.col("guest")).drop("range", "guest", "tie"))
 
@@ -165,8 +166,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("print", fingerprint(F.col("text")))
-    rows = with_next(rows, "doc_id", "text", ["text", "print"])
+    rows = with_next(rows, "doc_id", "text", ["text", "print"], {"print": fingerprint(F.col("text"))})
     n = F.char_length("text")
     cut = F.floor(n / 3).cast("int")
     rows = rows.select("doc_id", n.cast("long").alias("n_chars"), "print", "next_print",
