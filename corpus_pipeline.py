@@ -44,9 +44,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rest = F.struct(*[c for c in docs.columns if c != "text"], F.col("text").isNull().alias("_no_text"))
     cut = suffix_dedup.remove_repeated_strings(docs.select(rest.alias("rest"), "text"), "rest")
     is_changed = F.col("n_removed") > 0
-    n_chars = F.when(is_changed, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return (cut.filter(~is_changed | (F.trim("text") != "")).select("rest.*", "n_removed", F.when(~F.col("rest._no_text"), F.col("text")).alias("text"))
-            .withColumn("n_chars", n_chars).select(docs.columns))
+    n_chars = F.when(is_changed, F.char_length("text")).otherwise(F.col("rest")["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    changed = {"text": F.when(~F.col("rest._no_text"), F.col("text")), "n_chars": n_chars}
+    return cut.filter(~is_changed | (F.trim("text") != "")).select(*[changed.get(c, F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
