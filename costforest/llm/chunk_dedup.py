@@ -49,11 +49,10 @@ def chunk_ends(data: bytes) -> list[int]:
     return ends
 
 
-def chunks(data: bytes) -> list[tuple[int, int, int]]:
+def chunks(data: bytes) -> list[tuple[bytes, int, int]]:
     """Digest, begin and past-end of every chunk."""
     ends = chunk_ends(data)
-    return [(int.from_bytes(hashlib.blake2b(data[a:b], digest_size=8).digest(), "little", signed=True), a, b)
-            for a, b in zip([0, *ends[:-1]], ends)]
+    return [(hashlib.blake2b(data[a:b], digest_size=16).digest(), a, b) for a, b in zip([0, *ends[:-1]], ends)]
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +60,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batch, "text"):
             found = [(digest, i) for i, text in enumerate(texts) for digest in {c[0] for c in chunks(text.encode())}]
             digest, place = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(digest, pa.int64()), rows.column("row").take(pa.array(place, pa.int64())),
+            yield pa.RecordBatch.from_arrays([pa.array(digest, pa.binary()), rows.column("row").take(pa.array(place, pa.int64())),
                                               rows.column("order").take(pa.array(place, pa.int64()))], ["digest", "row", "order"])
 
 
@@ -76,8 +75,8 @@ def drop_repeated_chunks(rows: DataFrame, key: str = "doc_id", text: str = "text
     same chunks, and other columns are not read.
     """
     named = rows.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    named = named.withColumn("row", F.xxhash64("key", "text")).withColumn("order", F.coalesce(F.col("key").cast("long"), F.lit((1 << 63) - 1)))
-    found = named.select("row", "order", "text").mapInArrow(_digests, "digest long, row long, order long")
+    named = named.withColumn("row", F.struct(F.xxhash64("key", "text").alias("a"), F.xxhash64("text", "key").alias("b"))).withColumn("order", F.coalesce(F.col("key").cast("long"), F.lit((1 << 63) - 1)))
+    found = named.select("row", "order", "text").mapInArrow(_digests, "digest binary, row struct<a long, b long>, order long")
     rank = F.struct("order", "row")
     shared = (found.groupBy("digest").agg(F.count("*").alias("n"), F.min(rank).alias("first")).filter("n > 1").drop("n"))
     repeated = (found.join(shared, "digest").groupBy("row")
@@ -100,7 +99,7 @@ def drop_repeated_chunks(rows: DataFrame, key: str = "doc_id", text: str = "text
     return named.join(repeated, "row", "left").select("key", "text", "repeated").mapInArrow(cut, out)
 
 
-def without_copies(text: str, marks: dict[int, bool]) -> tuple[str, int, int, int, int, int, str]:
+def without_copies(text: str, marks: dict[bytes, bool]) -> tuple[str, int, int, int, int, int, str]:
     """Cut a text, given the digests that other texts share and whether those come first."""
     data, seen, run = text.encode(), set(), []
     kept, repeated, spans, n, open_ = [], 0, 0, 0, False
