@@ -94,3 +94,28 @@ def test_correction_equals_pooled_violators(spark, sf001):
     want = np.interp([r[PREDICTION] for r in rows], levels, means)
     assert rows and np.array([r["calibrated"] for r in rows]) == pytest.approx(want, rel=1e-6)
     assert explaining.fit_calibration(held_out_predictions(spark, sf001).limit(0)) is None
+
+
+def test_exchanged_values_all_come_from_other_rows(spark):
+    rows = spark.createDataFrame([(i, f"f{i % 3}", i * 10, float(i)) for i in range(500)], "line_no long, file_path string, a long, b double")
+    got = explaining.exchange_values(rows, ["a", "b"], ("file_path", "line_no"), bucket_rows=60).collect()
+    for c in "ab":
+        assert sorted(r[f"other_{c}"] for r in got) == sorted(r[c] for r in got)
+        assert all(r[f"other_{c}"] != r[c] for r in got)
+    assert any(r["other_a"] != r["other_b"] * 10 for r in got)
+    assert explaining.exchange_values(rows.limit(1), ["a"], ("line_no",)).first()["other_a"] == rows.limit(1).first()["a"]
+
+
+def test_importance_is_the_rise_in_error(spark, sf001):
+    got = {r["column_name"]: r for r in explaining.permutation_importance(spark, sf001).collect()}
+    held_out = held_out_predictions(spark, sf001).cache()
+    usual = held_out.select(F.sqrt(F.avg((F.col("label") - F.col(PREDICTION)) ** 2))).first()[0]
+    assert got.keys() == {"age", "sex", "bmi", "children", "smoker"}
+    assert all(r["rmse"] == pytest.approx(usual) and r["importance"] == pytest.approx(r["exchanged_rmse"] - usual) for r in got.values())
+    assert max(got, key=lambda c: got[c]["importance"]) == "smoker" and got["age"]["importance"] > 0
+    # The same with smoker exchanged in one random order of all lines.
+    table = held_out.drop(*[c for c in held_out.columns if c not in ("age", "sex", "bmi", "children", "smoker", "label")]).toPandas()
+    table["smoker"] = np.random.default_rng(2).permutation(table["smoker"].to_numpy())
+    scored = keyed_forest(spark, sf001)[0].transform(spark.createDataFrame(table)).select("label", PREDICTION).toPandas()
+    want = np.sqrt(((scored["label"] - scored[PREDICTION]) ** 2).mean())
+    assert got["smoker"]["exchanged_rmse"] == pytest.approx(want, rel=0.05)
