@@ -27,6 +27,8 @@ GEAR = np.random.default_rng(22).integers(0, 1 << 32, 256, dtype=np.uint32)
 MASK = np.uint32(0b11111 << 11)
 SHORTEST, LONGEST = 16, 1024
 LEAST_RUN = 80
+#: Bytes of a chunk's digest: among 10**12 chunks, any two differ in it but for a chance of about 1 in 100,000.
+DIGEST = 12
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -52,7 +54,7 @@ def chunk_ends(data: bytes) -> list[int]:
 def chunks(data: bytes) -> list[tuple[bytes, int, int]]:
     """Digest, begin and past-end of every chunk."""
     ends = chunk_ends(data)
-    return [(hashlib.blake2b(data[a:b], digest_size=16).digest(), a, b) for a, b in zip([0, *ends[:-1]], ends)]
+    return [(hashlib.blake2b(data[a:b], digest_size=DIGEST).digest(), a, b) for a, b in zip([0, *ends[:-1]], ends)]
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +77,8 @@ def drop_repeated_chunks(rows: DataFrame, key: str = "doc_id", text: str = "text
     same chunks, and other columns are not read.
     """
     named = rows.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    named = named.withColumn("row", F.struct(F.xxhash64("key", "text").alias("a"), F.xxhash64("text", "key").alias("b"))).withColumn("order", F.coalesce(F.col("key").cast("long"), F.lit((1 << 63) - 1)))
-    found = named.select("row", "order", "text").mapInArrow(_digests, "digest binary, row struct<a long, b long>, order long")
+    named = named.withColumn("row", F.struct(F.xxhash64("key", "text").alias("a"), F.hash("text", "key").alias("b"))).withColumn("order", F.coalesce(F.col("key").cast("long"), F.lit((1 << 63) - 1)))
+    found = named.select("row", "order", "text").mapInArrow(_digests, "digest binary, row struct<a long, b int>, order long")
     rank = F.struct("order", "row")
     shared = (found.groupBy("digest").agg(F.count("*").alias("n"), F.min(rank).alias("first")).filter("n > 1").drop("n"))
     repeated = (found.join(shared, "digest").groupBy("row")
