@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from costforest.operators.features import FEATURES, fit_encoding
 from costforest.operators.forest import fit_encoded
 from costforest.operators.messages import classify_messages
+from costforest.operators.splits import keyed_split
+from costforest.plans import inputs, modelling, streams
+from costforest.plans.inputs import valid_training
 from costforest.sources.messages import MESSAGE_SCHEMA
 from costforest.spec import EXPENSE_SPEC
 
@@ -36,3 +39,23 @@ def test_forest_learns_from_lines_that_are_stored_in_full(spark):
 
     fit_encoded(fit_encoding(train, EXPENSE_SPEC), train, EXPENSE_SPEC, Settings())
     assert seen == {"columns": [FEATURES, "expenses"], "stored": 4}
+
+
+def test_jobs_on_the_same_training_lines_check_them_once(spark, sf001, monkeypatch):
+    made = []
+
+    def counted(*args, **kwargs):
+        made.append(1)
+        return valid_training(*args, **kwargs)
+
+    monkeypatch.setattr(inputs, "_STORED", {})
+    monkeypatch.setattr(inputs, "valid_training", counted)
+    monkeypatch.setattr(modelling, "valid_training", counted)
+    monkeypatch.setattr(streams, "valid_training", counted, raising=False)
+    monkeypatch.setattr(modelling, "_FORESTS", {})
+    shown = modelling.score_rows(spark, sf001).count()
+    means = streams._train_label_stats(spark, sf001).first()
+    assert len(made) == 1
+    expected = valid_training(spark, sf001)
+    assert shown == keyed_split(expected).filter("split = 'test'").count()
+    assert abs(means["train_mean_label"] - expected.agg(F.avg("expenses")).first()[0]) < 1e-6
