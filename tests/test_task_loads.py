@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costforest.plans.inputs import training_lines, valid_training
+from costforest.session import materialize
 from costforest.spec import EXPENSE_SPEC
 
 
@@ -39,3 +40,11 @@ def test_lines_of_one_file_are_shared_out_after_the_join_by_file(spark, one_larg
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert sum(sizes) == 400
     assert max(sizes) < 200
+
+
+def test_stored_lines_of_one_large_task_are_shared_out_when_read(spark):
+    before = spark.range(0, 900_000, 1, 1)
+    table = materialize(before, "one_task")
+    sizes = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 900_000
+    assert max(sizes) <= 200_000
