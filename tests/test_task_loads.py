@@ -7,6 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from costforest import session
+from costforest.operators.features import fit_encoding
+from costforest.operators.forest import fit_encoded
 from costforest.plans.inputs import training_lines, valid_training
 from costforest.session import materialize
 from costforest.spec import EXPENSE_SPEC
@@ -48,3 +51,22 @@ def test_stored_lines_of_one_large_task_are_shared_out_when_read(spark):
     sizes = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 900_000
     assert max(sizes) <= 200_000
+
+
+def test_learner_gets_lines_in_parts_of_bounded_size(spark, one_large_file, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50, raising=False)
+    odd_line = F.col("line_no") % 2 == 1
+    lines = valid_training(spark, one_large_file).coalesce(1).withColumns(
+        {"sex": F.when(odd_line, "female").otherwise("male"), "smoker": F.when(odd_line, "yes").otherwise("no")})
+    sizes = []
+
+    class Settings:
+        def estimator(self, label):
+            return self
+
+        def fit(self, data):
+            sizes.extend(r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect())
+
+    fit_encoded(fit_encoding(lines, EXPENSE_SPEC), lines, EXPENSE_SPEC, Settings())
+    assert sum(sizes) == 400
+    assert max(sizes) <= 60
