@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from costforest.functions.csv_text import field_count
 from costforest.operators.features import FEATURES, fit_encoding
 from costforest.operators.forest import fit_encoded
 from costforest.operators.messages import classify_messages
@@ -22,6 +23,13 @@ def test_filter_on_the_verdict_parses_a_message_once(spark):
     assert optimised.count("from_csv") == 1
 
 
+def test_fields_are_counted_without_taking_the_line_apart(spark):
+    lines = {"": 1, ",": 2, "a,b": 2, 'a,"b,c",d': 3, '"a""b,",,': 3, '"open,b': 2, 'a"b,c"': 2, None: None}
+    counted = spark.createDataFrame([(line,) for line in lines], "line STRING").select("line", field_count("line").alias("n"))
+    assert {r["line"]: r["n"] for r in counted.collect()} == lines
+    assert "split(" not in counted._jdf.queryExecution().analyzed().toString()
+
+
 def test_forest_learns_from_lines_that_are_stored_in_full(spark):
     train = spark.range(0, 80, 1, 4).select(
         (F.col("id") % 50).cast("int").alias("age"), F.when(F.col("id") % 2 == 0, "male").otherwise("female").alias("sex"),
