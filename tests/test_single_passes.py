@@ -36,6 +36,8 @@ def test_forest_learns_from_lines_that_are_stored_in_full(spark):
         F.lit(25.5).alias("bmi"), F.lit(1).alias("children"), F.when(F.col("id") % 3 == 0, "yes").otherwise("no").alias("smoker"),
         F.col("id").cast("double").alias("expenses"), F.lit("a file").alias("file_path"))
     seen = {}
+    # Other tests of the session may have left tables in storage.
+    earlier = {i.id() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
 
     class Settings:
         def estimator(self, label):
@@ -43,7 +45,7 @@ def test_forest_learns_from_lines_that_are_stored_in_full(spark):
 
         def fit(self, data):
             infos = spark.sparkContext._jsc.sc().getRDDStorageInfo()
-            seen.update(columns=data.columns, stored=max(i.numCachedPartitions() for i in infos))
+            seen.update(columns=data.columns, stored=max(i.numCachedPartitions() for i in infos if i.id() not in earlier))
 
     fit_encoded(fit_encoding(train, EXPENSE_SPEC), train, EXPENSE_SPEC, Settings())
     assert seen == {"columns": [FEATURES, "expenses"], "stored": 4}
