@@ -12,7 +12,9 @@ from costforest.operators.features import fit_encoding
 from costforest.operators.forest import fit_encoded
 from costforest.plans.inputs import training_lines, valid_training
 from costforest.session import materialize
+from costforest.sources.messages import MESSAGE_SCHEMA
 from costforest.spec import EXPENSE_SPEC
+from costforest.streaming import scoring
 
 
 @pytest.fixture
@@ -70,3 +72,22 @@ def test_learner_gets_lines_in_parts_of_bounded_size(spark, one_large_file, monk
     fit_encoded(fit_encoding(lines, EXPENSE_SPEC), lines, EXPENSE_SPEC, Settings())
     assert sum(sizes) == 400
     assert max(sizes) <= 60
+
+
+def test_no_task_holds_its_share_of_a_scored_batch(spark, tmp_path, monkeypatch):
+    messages = spark.createDataFrame(
+        [(None, bytearray(b"40,male,25.5,1,no,north"), "t", 0, 1, datetime(2026, 1, 1), 0), (None, None, "t", 0, 2, datetime(2026, 1, 1), 0)],
+        MESSAGE_SCHEMA)
+    storage = lambda: {i.id() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+    earlier, held = storage(), []
+    monkeypatch.setattr(scoring, "write_documents", lambda *args: held.append(storage() - earlier))
+
+    class Model:
+        def transform(self, lines):
+            return lines.withColumn("prediction", F.lit(1.0))
+
+    writer = scoring.ScoringWriter(Model(), EXPENSE_SPEC, str(tmp_path))
+    writer(messages, 0)
+    assert held == [set()]
+    assert [r["offset"] for r in scoring.read_output(spark, str(tmp_path), scoring.SCORED).collect()] == [1]
+    assert [r["offset"] for r in scoring.read_output(spark, str(tmp_path), scoring.DEAD_LETTER).collect()] == [2]
